@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -41,19 +42,29 @@ def candidate_estimator(name: str, n_rows: int, spec: FunnelSpec = DEFAULT_SPEC,
             tol=1e-9,
         )
     if name == "tree":
-        return DecisionTreeClassifier(
-            featuresCol="features", labelCol="label", maxDepth=4, minInstancesPerNode=50, impurity="gini", maxBins=128, seed=spec.seed
+        # A classification tree in Spark merges sibling leaves that predict the same class,
+        # which flattens a rare-positive tree to one node. On a 0/1 label, variance
+        # impurity is half the Gini impurity, so a regression tree makes the same splits
+        # and its leaf means are the leaf positive rates, without that merging.
+        return DecisionTreeRegressor(
+            featuresCol="features", labelCol="label", maxDepth=4, minInstancesPerNode=50, impurity="variance", maxBins=64, seed=spec.seed
         )
     if name == "boosting":
         return GBTClassifier(
-            featuresCol="features", labelCol="label", maxIter=boosting_trees, maxDepth=3, stepSize=0.1, maxBins=128, seed=spec.seed
+            featuresCol="features", labelCol="label", maxIter=boosting_trees, maxDepth=3, stepSize=0.1, maxBins=64, seed=spec.seed
         )
     raise ValueError(f"unknown candidate model {name!r}")
 
 
 def positive_probability(df: DataFrame) -> DataFrame:
-    """Add ``p``, the predicted probability of the positive class."""
-    return df.withColumn("p", vector_to_array("probability")[1])
+    """Add ``p``, the predicted probability of the positive class.
+
+    Classifiers give it in ``probability``; the regression tree predicts the leaf's
+    positive rate directly.
+    """
+    if "probability" in df.columns:
+        return df.withColumn("p", vector_to_array("probability")[1])
+    return df.withColumn("p", F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(1.0)))
 
 
 def population_scaler(matrix: DataFrame) -> ElementwiseProduct:

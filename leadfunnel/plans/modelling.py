@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from leadfunnel.operators import descriptive, matrix, scoring, validation
 
 ID_COLUMNS = ("month", "file_id", "sheet_row", "lead_id")
-FIT_THREADS = 4
+FIT_THREADS = 8
 
 
 class ModelStage:
