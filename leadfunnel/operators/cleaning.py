@@ -184,3 +184,57 @@ def unassigned_modes(kept: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFr
         F.count_if(parsed_rule & ~raw_rule).alias("only_parsed"),
         F.count_if(raw_rule & ~parsed_rule).alias("only_raw"),
     )
+
+
+# Reference SQL (DuckDB) for the cleaned lead table, over views lead_rows and sheet_files.
+CLEAN_LEADS_SQL = r"""
+SELECT month, branch, file_id, sheet_row, lead_id,
+  coalesce(regexp_replace(source, '^\s+|\s+$', '', 'g'), '(unknown)') AS source,
+  coalesce(campaign, '(untagged)') AS campaign,
+  CASE WHEN regexp_full_match(created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(created_date, '%Y-%m-%d %H:%M:%S')
+       WHEN regexp_full_match(created_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(created_date, '%Y-%m-%d')
+       WHEN regexp_full_match(created_date, '[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT[+-][0-9]{4}( \(.*\))?')
+         THEN try_strptime(substr(created_date, 5, 20), '%b %d %Y %H:%M:%S')
+              - to_minutes(CAST((CASE WHEN substr(created_date, 29, 1) = '-' THEN -1 ELSE 1 END)
+                  * (CAST(substr(created_date, 30, 2) AS INT) * 60 + CAST(substr(created_date, 32, 2) AS INT)) AS BIGINT))
+  END AS created_date,
+  CASE WHEN regexp_full_match(rm_assign_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN try_strptime(rm_assign_date, '%Y-%m-%d %H:%M:%S')
+       WHEN regexp_full_match(rm_assign_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(rm_assign_date, '%Y-%m-%d')
+       WHEN regexp_full_match(rm_assign_date, '[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} GMT[+-][0-9]{4}( \(.*\))?')
+         THEN try_strptime(substr(rm_assign_date, 5, 20), '%b %d %Y %H:%M:%S')
+              - to_minutes(CAST((CASE WHEN substr(rm_assign_date, 29, 1) = '-' THEN -1 ELSE 1 END)
+                  * (CAST(substr(rm_assign_date, 30, 2) AS INT) * 60 + CAST(substr(rm_assign_date, 32, 2) AS INT)) AS BIGINT))
+  END AS rm_assign_date,
+  coalesce(regexp_replace(lead_stage, '^\s+|\s+$', '', 'g'), '(unknown)') AS lead_stage,
+  coalesce(disposition, 'Never Dialed') AS disposition,
+  coalesce(sub_disposition, 'Never Dialed') AS sub_disposition,
+  coalesce(TRY_CAST(regexp_extract(talk_time, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE), 0.0) AS talk_time,
+  coalesce(TRY_CAST(regexp_extract(auto_dials, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE), 0.0) AS auto_dials,
+  coalesce(TRY_CAST(regexp_extract(manual_dials, '^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$', 1) AS DOUBLE), 0.0) AS manual_dials,
+  coalesce(regexp_replace(rm_name, '^\s+|\s+$', '', 'g'), '(unknown)') AS rm_name,
+  rm_code,
+  coalesce(regexp_replace(allocation_type, '^\s+|\s+$', '', 'g'), '(unknown)') AS allocation_type,
+  doc_id_front, doc_id_back, doc_tax_card, doc_education, doc_bank, doc_photo,
+  rm_assign_raw
+FROM (
+  SELECT l.*, l.rm_assign_date AS rm_assign_raw, c.branch
+  FROM lead_rows l
+  JOIN (SELECT branch, month, file_id FROM sheet_files
+        QUALIFY row_number() OVER (PARTITION BY branch, month ORDER BY as_of DESC, landed_at DESC, file_id DESC) = 1) c
+    USING (file_id)
+  QUALIFY row_number() OVER (PARTITION BY l.file_id, l.lead_id ORDER BY l.sheet_row) = 1
+)
+"""
+
+UNASSIGNED_MODES_SQL = r"""
+SELECT month, count(*) AS leads,
+  count(*) FILTER (WHERE rm_assign_date IS NULL) AS parsed_unassigned,
+  count(*) FILTER (WHERE raw_blank) AS raw_unassigned,
+  count(*) FILTER (WHERE rm_assign_date IS NULL AND NOT raw_blank) AS only_parsed,
+  count(*) FILTER (WHERE raw_blank AND rm_assign_date IS NOT NULL) AS only_raw
+FROM (SELECT *, coalesce(regexp_replace(rm_assign_raw, '^\s+|\s+$', '', 'g') IN ('', 'nan', 'NaT', 'None', 'null', 'na', '0'), true) AS raw_blank
+      FROM clean_leads)
+GROUP BY month
+"""

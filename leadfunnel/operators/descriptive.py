@@ -157,7 +157,11 @@ def funnel(leads: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by: Sequence[str]
 
     Steps are counted independently, so leakage can be negative.
     """
-    counts = funnel_counts(leads, spec, by)
+    return funnel_from_counts(funnel_counts(leads, spec, by), by)
+
+
+def funnel_from_counts(counts: DataFrame, by: Sequence[str] = BY_MONTH) -> DataFrame:
+    """Shares, conversion and leakage from (scope, step, stage, leads) counts."""
     order = Window.partitionBy(*by).orderBy("step")
     prev = F.coalesce(F.lag("leads").over(order), F.col("leads"))
     top = F.first("leads").over(order)
@@ -355,3 +359,108 @@ def worst_segment(leads: DataFrame, min_leads: int = 100, by: Sequence[str] = BY
     order = Window.partitionBy(*by, "dimension").orderBy(rate, F.col("value"))
     ranked = g.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1)
     return ranked.select(*by, "dimension", "value", "leads", "registrations", percent(rate).alias("rate_pct"))
+
+
+# Reference SQL (DuckDB) over engineer_features (and monthly_targets), one per query.
+FUNNEL_SQL = r"""
+SELECT month, CAST(step AS INT) AS step, stage, CAST(leads AS BIGINT) AS leads,
+  round_even(100.0 * leads / top * 100, 0) / 100 AS pct_of_leads,
+  CASE WHEN p = 0 THEN 0.0 ELSE round_even(100.0 * leads / p * 100, 0) / 100 END AS step_conversion_pct,
+  CAST(p - leads AS BIGINT) AS leakage,
+  100 - CASE WHEN p = 0 THEN 0.0 ELSE round_even(100.0 * leads / p * 100, 0) / 100 END AS leakage_pct
+FROM (
+  SELECT *, coalesce(lag(leads) OVER (PARTITION BY month ORDER BY step), leads) AS p,
+         first_value(leads) OVER (PARTITION BY month ORDER BY step) AS top
+  FROM (
+    SELECT month, step, stage, leads FROM (
+      SELECT month,
+        count(*) AS s1, count(*) FILTER (WHERE rm_unassigned_flag = 0) AS s2,
+        count(*) FILTER (WHERE is_connected = 1) AS s3, count(*) FILTER (WHERE docs_uploaded > 0) AS s4,
+        count(*) FILTER (WHERE docs_uploaded = 6) AS s5,
+        count(*) FILTER (WHERE lead_stage IN ('Registration Requested', 'Registered')) AS s6,
+        count(*) FILTER (WHERE registered = 1) AS s7
+      FROM engineer_features GROUP BY month)
+    UNPIVOT (leads FOR k IN (s1, s2, s3, s4, s5, s6, s7))
+    JOIN (VALUES ('s1', 1, 'Total Leads'), ('s2', 2, 'RM Assigned'), ('s3', 3, 'Connected'), ('s4', 4, 'Any Document'),
+                 ('s5', 5, 'All Documents'), ('s6', 6, 'Registration Requested+'), ('s7', 7, 'Registered')) v(k, step, stage)
+      USING (k)))
+"""
+
+EXECUTIVE_KPIS_SQL = r"""
+SELECT month, count(*) AS leads, CAST(sum(registered) AS BIGINT) AS registrations,
+  round_even(100.0 * sum(registered) / count(*) * 100, 0) / 100 AS registration_pct,
+  round_even(100.0 * avg(is_connected) * 100, 0) / 100 AS connected_pct,
+  round_even(avg(greatest(talk_time, 0)) * 10, 0) / 10 AS avg_talk_time,
+  round_even(avg(auto_dials) * 100, 0) / 100 AS avg_auto_dials,
+  round_even(avg(manual_dials) * 100, 0) / 100 AS avg_manual_dials,
+  CAST(count(*) FILTER (WHERE docs_uploaded = 6) AS BIGINT) AS docs_complete,
+  round_even(100.0 * count(*) FILTER (WHERE docs_uploaded = 6) / count(*) * 100, 0) / 100 AS completion_pct,
+  round_even(100.0 * sum(registered) / greatest(count(*) FILTER (WHERE docs_uploaded = 6), 1) * 100, 0) / 100 AS reg_per_complete_pct,
+  CAST(coalesce(any_value(t.target_registrations), 4000) AS BIGINT) AS target,
+  CAST(coalesce(any_value(t.target_registrations), 4000) - sum(registered) AS BIGINT) AS gap
+FROM engineer_features e LEFT JOIN monthly_targets t USING (month)
+GROUP BY month
+"""
+
+SOURCE_SUMMARY_SQL = r"""
+SELECT month, source, count(*) AS leads, CAST(sum(registered) AS BIGINT) AS registrations,
+  CAST(count(*) FILTER (WHERE docs_uploaded = 6) AS BIGINT) AS docs_complete,
+  CAST(sum(is_connected) AS BIGINT) AS connected,
+  round_even(avg(greatest(talk_time, 0)) * 10, 0) / 10 AS avg_talk_time,
+  round_even(avg(auto_dials) * 100, 0) / 100 AS avg_auto_dials,
+  round_even(avg(manual_dials) * 100, 0) / 100 AS avg_manual_dials,
+  round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY month) * 100, 0) / 100 AS lead_share_pct,
+  round_even(100.0 * sum(registered) / count(*) * 100, 0) / 100 AS registration_pct,
+  round_even(100.0 * sum(is_connected) / count(*) * 100, 0) / 100 AS connected_pct,
+  round_even(100.0 * count(*) FILTER (WHERE docs_uploaded = 6) / count(*) * 100, 0) / 100 AS completion_pct,
+  100 - round_even(100.0 * sum(registered) / count(*) * 100, 0) / 100 AS dropoff_pct
+FROM engineer_features GROUP BY month, source
+"""
+
+TARGET_PROGRESS_SQL = r"""
+SELECT month, target, registrations, gap,
+  round_even(100.0 * registrations / target * 10, 0) / 10 AS done_pct,
+  round_even(100.0 * gap / target * 10, 0) / 10 AS remaining_pct,
+  least(1.0, registrations / target) AS progress,
+  CASE WHEN registrations < 0.5 * target THEN 'red' WHEN registrations < 0.8 * target THEN 'amber' ELSE 'green' END AS zone
+FROM (
+  SELECT month, CAST(coalesce(any_value(t.target_registrations), 4000) AS BIGINT) AS target,
+    count(*) FILTER (WHERE lead_stage = 'Registered') AS registrations,
+    CAST(greatest(coalesce(any_value(t.target_registrations), 4000) - count(*) FILTER (WHERE lead_stage = 'Registered'), 0) AS BIGINT) AS gap
+  FROM clean_leads c LEFT JOIN monthly_targets t USING (month) GROUP BY month)
+"""
+
+STAGE_FRICTION_SQL = r"""
+SELECT month, stage, CAST(count(*) FILTER (WHERE lead_stage = stage) AS BIGINT) AS leads
+FROM clean_leads, (VALUES ('Document Invalid'), ('Rejected')) s(stage)
+GROUP BY month, stage
+"""
+
+DISPOSITION_FRICTION_SQL = r"""
+SELECT month, bucket, CAST(count(*) FILTER (WHERE sub_bucket = bucket) AS BIGINT) AS leads,
+  100.0 * count(*) FILTER (WHERE sub_bucket = bucket) / count(*) AS pct
+FROM engineer_features, (VALUES ('not_interested'), ('busy'), ('dnp'), ('follow_up')) b(bucket)
+GROUP BY month, bucket
+"""
+
+STAGE_B_RATE_SQL = r"""
+SELECT month, K AS complete_leads, S AS registered_complete,
+  CASE WHEN K = 0 THEN 0.0 ELSE S / K END AS rate,
+  CASE WHEN K = 0 THEN 0.0 ELSE greatest(0.0, ((S / K) + 1.645 ^ 2 / (2 * K)) / (1 + 1.645 ^ 2 / K)
+       - 1.645 * sqrt(((S / K) * (1 - S / K) + 1.645 ^ 2 / (4 * K)) / K) / (1 + 1.645 ^ 2 / K)) END AS low,
+  CASE WHEN K = 0 THEN 0.0 ELSE least(1.0, ((S / K) + 1.645 ^ 2 / (2 * K)) / (1 + 1.645 ^ 2 / K)
+       + 1.645 * sqrt(((S / K) * (1 - S / K) + 1.645 ^ 2 / (4 * K)) / K) / (1 + 1.645 ^ 2 / K)) END AS high
+FROM (SELECT month, CAST(count(*) FILTER (WHERE docs_uploaded = 6) AS BIGINT) AS K,
+        CAST(count(*) FILTER (WHERE docs_uploaded = 6 AND registered = 1) AS BIGINT) AS S
+      FROM engineer_features GROUP BY month)
+"""
+
+WORST_SEGMENT_SQL = r"""
+SELECT month, dimension, value, leads, registrations, round_even(100.0 * registrations / leads * 100, 0) / 100 AS rate_pct
+FROM (
+  SELECT month, dimension, value, count(*) AS leads, CAST(sum(registered) AS BIGINT) AS registrations
+  FROM (SELECT month, registered, 'source' AS dimension, source AS value FROM engineer_features
+        UNION ALL SELECT month, registered, 'campaign', campaign FROM engineer_features)
+  GROUP BY ALL HAVING count(*) >= 100)
+QUALIFY row_number() OVER (PARTITION BY month, dimension ORDER BY registrations / leads, value) = 1
+"""

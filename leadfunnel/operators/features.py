@@ -81,3 +81,17 @@ def engineer(clean: DataFrame, disposition_codes: DataFrame, spec: FunnelSpec =
         )
         .drop("_code", "_bucket")
     )
+
+
+# Reference SQL (DuckDB) for the engineered leads, over clean_leads and disposition_codes.
+ENGINEER_FEATURES_SQL = r"""
+SELECT c.*,
+  CAST(lead_stage = 'Registered' AS INT) AS registered,
+  CAST((coalesce(doc_id_front = 'Uploaded', false))::INT + (coalesce(doc_id_back = 'Uploaded', false))::INT
+     + (coalesce(doc_tax_card = 'Uploaded', false))::INT + (coalesce(doc_education = 'Uploaded', false))::INT
+     + (coalesce(doc_bank = 'Uploaded', false))::INT + (coalesce(doc_photo = 'Uploaded', false))::INT AS INT) AS docs_uploaded,
+  CAST(disposition IN ('Connected', 'Converted') AS INT) AS is_connected,
+  coalesce(d.bucket, 'other') AS sub_bucket,
+  CAST(rm_assign_date IS NULL AS INT) AS rm_unassigned_flag
+FROM clean_leads c LEFT JOIN disposition_codes d USING (sub_disposition)
+"""

@@ -38,8 +38,8 @@ def candidate_estimator(name: str, n_rows: int, spec: FunnelSpec = DEFAULT_SPEC,
             regParam=1.0 / max(n_rows, 1),
             elasticNetParam=0.0,
             standardization=False,
-            maxIter=1000,
-            tol=1e-9,
+            maxIter=300,
+            tol=1e-6,
         )
     if name == "tree":
         # A classification tree in Spark merges sibling leaves that predict the same class,
@@ -51,7 +51,8 @@ def candidate_estimator(name: str, n_rows: int, spec: FunnelSpec = DEFAULT_SPEC,
         )
     if name == "boosting":
         return GBTClassifier(
-            featuresCol="features", labelCol="label", maxIter=boosting_trees, maxDepth=3, stepSize=0.1, maxBins=64, seed=spec.seed
+            featuresCol="features", labelCol="label", maxIter=boosting_trees, maxDepth=3, stepSize=0.1, maxBins=64, seed=spec.seed,
+            checkpointInterval=25,
         )
     raise ValueError(f"unknown candidate model {name!r}")
 

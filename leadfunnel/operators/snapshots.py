@@ -80,3 +80,15 @@ def snapshot_stage_moves(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFr
         F.when(F.col("in_cur").isNull(), F.lit("dropped")).otherwise(F.coalesce("cur_stage", F.lit("(unknown)"))).alias("to_stage"),
     )
     return moves.groupBy("branch", "month", "from_stage", "to_stage").agg(F.count(F.lit(1)).alias("leads"))
+
+
+# Reference SQL (DuckDB) over the sheet_files view.
+LATE_SNAPSHOT_AUDIT_SQL = r"""
+SELECT s.file_id, s.branch, s.month, s.as_of, s.landed_at, c.file_id AS superseded_by
+FROM sheet_files s
+JOIN (SELECT branch, month, file_id FROM sheet_files
+      QUALIFY row_number() OVER (PARTITION BY branch, month ORDER BY as_of DESC, landed_at DESC, file_id DESC) = 1) c
+  USING (branch, month)
+WHERE EXISTS (SELECT 1 FROM sheet_files o WHERE o.branch = s.branch AND o.month = s.month
+              AND o.as_of > s.as_of AND o.landed_at < s.landed_at)
+"""
