@@ -21,6 +21,9 @@ from leadfunnel.operators import descriptive, matrix, scoring, validation
 
 ID_COLUMNS = ("month", "file_id", "sheet_row", "lead_id")
 FIT_THREADS = 8
+# Rows per partition of a persisted month matrix. Fits run many small jobs over it, so
+# a small month stays in one partition and a large one spreads over many.
+ROWS_PER_PARTITION = 100_000
 
 
 class ModelStage:
@@ -46,6 +49,11 @@ class ModelStage:
     def months(self) -> list[str]:
         return sorted(self.vocab)
 
+    @cached_property
+    def month_rows(self) -> dict[str, int]:
+        rows = self.run.leads.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()
+        return {r["month"]: r["n"] for r in rows}
+
     def design(self, month: str) -> matrix.DesignMatrix:
         if month not in self._designs:
             self._designs[month] = matrix.build_design(self.month_leads(month), self.vocab[month], self.spec)
@@ -60,7 +68,8 @@ class ModelStage:
             leads = self.month_leads(month).withColumn("label", F.col("completed_docs").cast("int"))
             folded = validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed)
             m = self.design(month).transform(folded).select(*ID_COLUMNS, "label", "fold", "features")
-            self._matrices[month] = m.persist(StorageLevel.MEMORY_AND_DISK)
+            parts = max(1, -(-self.month_rows.get(month, 0) // ROWS_PER_PARTITION))
+            self._matrices[month] = m.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
         return self._matrices[month]
 
     def _parallel(self, tasks):

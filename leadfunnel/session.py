@@ -28,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_nam
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        .config("spark.scheduler.mode", "FAIR")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
