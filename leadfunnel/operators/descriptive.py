@@ -361,6 +361,32 @@ def worst_segment(leads: DataFrame, min_leads: int = 100, by: Sequence[str] = BY
     return ranked.select(*by, "dimension", "value", "leads", "registrations", percent(rate).alias("rate_pct"))
 
 
+
+def rm_workload_balance(leads: DataFrame, tolerance: float = 0.20, by: Sequence[str] = BY_MONTH) -> DataFrame:
+    """Each RM's lead load against an even split of the scope's leads.
+
+    load_ratio = RM leads / (scope leads / number of RMs) @3; 'balanced' within
+    ±tolerance of 1, otherwise 'overloaded' or 'underloaded'. The window runs over the
+    per-RM aggregate only.
+    """
+    g = leads.groupBy(*by, "rm_name").agg(F.count(F.lit(1)).alias("leads"))
+    scope = Window.partitionBy(*by)
+    even = F.sum("leads").over(scope) / F.count(F.lit(1)).over(scope)
+    w = g.withColumns({"_even": even, "_rms": F.count(F.lit(1)).over(scope), "_n": F.sum("leads").over(scope)})
+    ratio = F.col("leads") / F.col("_even")
+    return w.select(
+        *by,
+        "rm_name",
+        "leads",
+        percent(F.col("leads") / F.col("_n")).alias("lead_share_pct"),
+        percent(F.lit(1.0) / F.col("_rms")).alias("even_share_pct"),
+        round_half_even(ratio, 3).alias("load_ratio"),
+        F.when(ratio > 1 + tolerance, F.lit("overloaded"))
+        .when(ratio < 1 - tolerance, F.lit("underloaded"))
+        .otherwise(F.lit("balanced"))
+        .alias("balance"),
+    )
+
 # Reference SQL (DuckDB) over engineer_features (and monthly_targets), one per query.
 FUNNEL_SQL = r"""
 SELECT month, CAST(step AS INT) AS step, stage, CAST(leads AS BIGINT) AS leads,
@@ -464,3 +490,14 @@ FROM (
   GROUP BY ALL HAVING count(*) >= 100)
 QUALIFY row_number() OVER (PARTITION BY month, dimension ORDER BY registrations / leads, value) = 1
 """
+
+RM_WORKLOAD_BALANCE_SQL = r"""
+SELECT month, rm_name, leads,
+  round_even(100.0 * leads / n * 100, 0) / 100 AS lead_share_pct,
+  round_even(100.0 / rms * 100, 0) / 100 AS even_share_pct,
+  round_even(leads / (n / rms) * 1000, 0) / 1000 AS load_ratio,
+  CASE WHEN leads / (n / rms) > 1.2 THEN 'overloaded' WHEN leads / (n / rms) < 0.8 THEN 'underloaded' ELSE 'balanced' END AS balance
+FROM (SELECT month, rm_name, count(*) AS leads,
+        sum(count(*)) OVER (PARTITION BY month) AS n, count(*) OVER (PARTITION BY month) AS rms
+      FROM engineer_features GROUP BY month, rm_name)
+"""

@@ -103,7 +103,7 @@ def fit_quality_model(matrix: DataFrame):
         elasticNetParam=0.0,
         standardization=False,
         maxIter=2000,
-        tol=1e-10,
+        tol=1e-8,
     )
     return scaler, lr.fit(weighted)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from leadfunnel.functions import round_half_even
 
 FOLD_BUCKETS = 1 << 12
-SCORE_BUCKETS = 1 << 12
 
 
 def stratified_folds(
@@ -44,21 +43,26 @@ def stratified_folds(
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_h", "_b", "_offset", "_rank")
 
 
-def ranking_metrics(scores: DataFrame, score: str = "p", label: str = "label", by: Sequence[str] = ("month", "model"), buckets: int = SCORE_BUCKETS) -> DataFrame:
+def ranking_metrics(scores: DataFrame, score: str = "p", label: str = "label", by: Sequence[str] = ("month", "model"), buckets: int | None = None) -> DataFrame:
     """ROC-AUC (ties count half), average precision and Brier score per scope, unrounded.
 
-    Distinct scores are aggregated first; running sums in descending score order are
-    taken within fixed score buckets plus offsets of the higher buckets.
+    Distinct scores are aggregated first. They are then range-partitioned on (scope,
+    descending score), so every bucket holds a contiguous, similarly sized slice of the
+    ordering even when scores crowd near the base rate; running sums are taken inside a
+    bucket and offset by the totals of the buckets before it (a small aggregate).
     """
     per_score = scores.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("double").alias("_pos"),
         F.sum(F.lit(1) - F.col(label)).cast("double").alias("_neg"),
         F.sum(F.pow(F.col(score) - F.col(label), 2)).alias("_sq"),
     )
-    bucket = F.least(F.floor(F.col(score) * buckets), F.lit(buckets)).cast("int")
-    per_score = per_score.withColumn("_sb", bucket)
+    n_buckets = buckets or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_score = (
+        per_score.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.desc(score))
+        .withColumn("_sb", F.spark_partition_id())
+    )
     bucket_tot = per_score.groupBy(*by, "_sb").agg(F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg"))
-    higher = Window.partitionBy(*by).orderBy(F.desc("_sb")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = Window.partitionBy(*by).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_tot.select(
         *by,
         "_sb",

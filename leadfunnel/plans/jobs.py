@@ -7,7 +7,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadfunnel.operators import cleaning, descriptive, features, snapshots
+from leadfunnel.functions import round_half_even
+from leadfunnel.operators import bottlenecks as findings
+from leadfunnel.operators import (
+    cleaning,
+    descriptive,
+    digest,
+    features,
+    forecast,
+    interventions,
+    marketing,
+    matrix,
+    performance,
+    planning,
+    scoring,
+    snapshots,
+)
 from leadfunnel.plans.run import run_for
 
 
@@ -73,6 +88,11 @@ def rm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return descriptive.rm_summary(run.leads, run.spec)
 
 
+def rm_workload_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each RM's lead load per month against an even split (±20% counts as balanced)."""
+    return descriptive.rm_workload_balance(run_for(spark, tables_dir).leads)
+
+
 def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return descriptive.source_summary(run_for(spark, tables_dir).leads)
 
@@ -127,13 +147,10 @@ def snapshot_stage_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_stage_moves(t.lead_rows, t.sheet_files)
 
 
-
-
 # ---- model-backed jobs ---------------------------------------------------------
 
 
 def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import matrix
 
     run = run_for(spark, tables_dir)
     return matrix.model_matrix_long(run.leads, run.spec)
@@ -175,51 +192,44 @@ def model_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals(run):
-    from leadfunnel.operators import planning
+    """Per-month N, R, K and target with the derived planning ratios."""
 
     t = descriptive.with_targets(descriptive.month_totals(run.leads), run.tables.monthly_targets, run.spec)
     return planning.planning_base(t)
 
 
 def target_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import planning
 
     return planning.target_summary(_totals(run_for(spark, tables_dir)))
 
 
 def realistic_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import planning
 
     return planning.realistic_ceiling(_totals(run_for(spark, tables_dir)))
 
 
 def path_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import planning
 
     return planning.path_to_target(_totals(run_for(spark, tables_dir)))
 
 
 def lever_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import planning
 
     return planning.lever_sweep(_totals(run_for(spark, tables_dir)))
 
 
 def source_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import forecast
 
     return forecast.source_rates(run_for(spark, tables_dir).leads)
 
 
 def forecast_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import forecast
 
     run = run_for(spark, tables_dir)
     return forecast.forecast_by_source(forecast.source_rates(run.leads), run.tables.volume_plans, run.spec.wilson_z)
 
 
 def forecast_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import forecast
 
     run = run_for(spark, tables_dir)
     rates = forecast.source_rates(run.leads)
@@ -229,7 +239,6 @@ def forecast_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_by_rm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import forecast
 
     run = run_for(spark, tables_dir)
     totals = forecast.plan_totals(forecast.source_rates(run.leads), run.tables.volume_plans)
@@ -237,45 +246,38 @@ def forecast_by_rm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rm_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import performance
 
     run = run_for(spark, tables_dir)
     return performance.rm_performance(run.models.scored_leads, run.spec)
 
 
 def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import performance
 
     return performance.verdict_counts(rm_performance(spark, tables_dir))
 
 
 def rm_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import performance
 
     return performance.rm_extremes(rm_performance(spark, tables_dir))
 
 
 def worst_rm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import performance
 
     return performance.worst_rm(rm_performance(spark, tables_dir))
 
 
 def coaching_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import performance
 
     return performance.coaching_uplift(rm_performance(spark, tables_dir))
 
 
 def model_free_uplifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import forecast, interventions
 
     run = run_for(spark, tables_dir)
     return interventions.model_free_uplifts(run.leads, forecast.source_rates(run.leads), run.spec)
 
 
 def ranked_interventions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import interventions
 
     run = run_for(spark, tables_dir)
     regs = descriptive.month_totals(run.leads).select("month", "registrations")
@@ -283,13 +285,11 @@ def ranked_interventions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intervention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import interventions
 
     return interventions.intervention_summary(ranked_interventions(spark, tables_dir), _totals(run_for(spark, tables_dir)))
 
 
 def _ranking(spark, tables_dir, with_quality: bool):
-    from leadfunnel.operators import marketing
 
     run = run_for(spark, tables_dir)
     quality = run.models.quality_scores if with_quality else None
@@ -301,19 +301,16 @@ def channel_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import marketing
 
     return marketing.top_campaigns(_ranking(spark, tables_dir, False))
 
 
 def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import marketing
 
     return marketing.budget_reallocation(_ranking(spark, tables_dir, False))
 
 
 def marketing_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import marketing
 
     ranking = _ranking(spark, tables_dir, True)
     return marketing.marketing_highlights(ranking, marketing.budget_reallocation(ranking))
@@ -323,7 +320,6 @@ def quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_for(spark, tables_dir)
     q = run.leads.join(run.models.quality_scores.drop("lead_id"), ["month", "file_id", "sheet_row"])
     dims = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("rm_name", "source", "campaign")])
-    from leadfunnel.functions import round_half_even
 
     g = q.select("month", "lead_quality_score", F.inline(dims)).groupBy("month", "dimension", "value").agg(
         F.count(F.lit(1)).alias("leads"), F.avg("lead_quality_score").alias("_q")
@@ -332,34 +328,29 @@ def quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import scoring
 
     return scoring.risk_summary(run_for(spark, tables_dir).models.lead_scores)
 
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import scoring
 
     return scoring.score_distribution(run_for(spark, tables_dir).models.lead_scores)
 
 
 def top_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import scoring
 
     return scoring.top_leads(run_for(spark, tables_dir).models.scored_leads)
 
 
 def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import scoring
 
     return scoring.calibration_check(run_for(spark, tables_dir).models.scored_leads)
 
 
 def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import bottlenecks as bn
 
     run = run_for(spark, tables_dir)
-    return bn.bottlenecks(
+    return findings.bottlenecks(
         largest_leak(spark, tables_dir),
         worst_rm(spark, tables_dir),
         worst_segment(spark, tables_dir),
@@ -370,13 +361,11 @@ def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bottleneck_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import bottlenecks as bn
 
-    return bn.bottleneck_severity(bottlenecks(spark, tables_dir))
+    return findings.bottleneck_severity(bottlenecks(spark, tables_dir))
 
 
 def executive_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from leadfunnel.operators import digest
 
     return digest.executive_digest(
         executive_kpis(spark, tables_dir),

@@ -10,6 +10,7 @@ jobs reuse are written to the run's work folder, which also cuts their lineage.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -24,6 +25,9 @@ FIT_THREADS = 8
 # Rows per partition of a persisted month matrix. Fits run many small jobs over it, so
 # a small month stays in one partition and a large one spreads over many.
 ROWS_PER_PARTITION = 100_000
+# Rows per hash bucket when dealing folds: buckets grow with the data so each ranking
+# window stays small.
+ROWS_PER_FOLD_BUCKET = 50_000
 
 
 class ModelStage:
@@ -54,6 +58,12 @@ class ModelStage:
         rows = self.run.leads.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()
         return {r["month"]: r["n"] for r in rows}
 
+    @property
+    def fold_buckets(self) -> int:
+        """Hash buckets for fold dealing; fixed per dataset so every use deals the same folds."""
+        total = sum(self.month_rows.values())
+        return max(validation.FOLD_BUCKETS, -(-total // ROWS_PER_FOLD_BUCKET))
+
     def design(self, month: str) -> matrix.DesignMatrix:
         if month not in self._designs:
             self._designs[month] = matrix.build_design(self.month_leads(month), self.vocab[month], self.spec)
@@ -66,7 +76,7 @@ class ModelStage:
         """Id columns, label, fold and feature vector of a month, persisted for the fits."""
         if month not in self._matrices:
             leads = self.month_leads(month).withColumn("label", F.col("completed_docs").cast("int"))
-            folded = validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed)
+            folded = validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed, buckets=self.fold_buckets)
             m = self.design(month).transform(folded).select(*ID_COLUMNS, "label", "fold", "features")
             parts = max(1, -(-self.month_rows.get(month, 0) // ROWS_PER_PARTITION))
             self._matrices[month] = m.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,7 +120,7 @@ class ModelStage:
     @cached_property
     def folds(self) -> DataFrame:
         leads = self.run.leads.withColumn("label", F.col("completed_docs").cast("int"))
-        return validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed).select(
+        return validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed, buckets=self.fold_buckets).select(
             "month", "file_id", "sheet_row", "label", "fold"
         )
 
@@ -201,8 +211,6 @@ class ModelStage:
 
 
 def _exp(x: float) -> float:
-    import math
-
     try:
         return math.exp(x)
     except OverflowError:

@@ -24,6 +24,7 @@ _QUERIES = {
     "stage_b_rate": descriptive.STAGE_B_RATE_SQL,
     "worst_segment": descriptive.WORST_SEGMENT_SQL,
     "unassigned_modes": cleaning.UNASSIGNED_MODES_SQL,
+    "rm_workload_balance": descriptive.RM_WORKLOAD_BALANCE_SQL,
 }
 
 

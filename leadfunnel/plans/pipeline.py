@@ -26,6 +26,9 @@ RESULTS = (
     "executive_kpis",
     "monthly_trend",
     "rm_summary",
+    "rm_workload_balance",
+    "late_snapshot_audit",
+    "snapshot_stage_moves",
     "source_summary",
     "campaign_summary",
     "allocation_summary",
