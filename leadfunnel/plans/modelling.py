@@ -40,8 +40,6 @@ class ModelStage:
         self.fit_threads = fit_threads
         self._designs: dict[str, matrix.DesignMatrix] = {}
         self._matrices: dict[str, DataFrame] = {}
-        self.quality_models: dict[str, tuple] = {}
-        self.final_models: dict[str, tuple[str, object]] = {}
 
     # ---- design matrices -------------------------------------------------
 
@@ -88,32 +86,42 @@ class ModelStage:
 
     # ---- lead quality ------------------------------------------------------
 
+    QUALITY_COLUMNS = (*ID_COLUMNS, "lead_quality_score")
+    COEFFICIENT_SCHEMA = "month string, feature string, coefficient double"
+
     @cached_property
-    def quality_scores(self) -> DataFrame:
-        """Per lead row: lead_quality_score in [0, 100] from the month's balanced model."""
+    def _quality(self) -> tuple[DataFrame, DataFrame]:
+        """(scores, coefficients), reused when an earlier run over the same inputs stored them."""
+        scores, coefs = self.run.stored("quality_scores"), self.run.stored("quality_coefficients")
+        if scores is not None and coefs is not None:
+            return scores.select(*self.QUALITY_COLUMNS), coefs.select("month", "feature", "coefficient")
 
         def fit(month):
             def task():
                 m = self.matrix(month)
                 scaler, model = scoring.fit_quality_model(m)
-                self.quality_models[month] = (scaler, model)
-                return scoring.quality_scores(m, scaler, model).select(*ID_COLUMNS, "lead_quality_score")
+                names = self.design(month).feature_names
+                coef = [(month, n, float(c)) for n, c in zip(names, model.coefficients.toArray())]
+                return scoring.quality_scores(m, scaler, model).select(*self.QUALITY_COLUMNS), coef
 
             return task
 
-        parts = self._parallel([fit(m) for m in self.months])
-        return self.run.materialize(_union(parts), "quality_scores")
+        results = self._parallel([fit(m) for m in self.months])
+        rows = [r for _, coef in results for r in coef]
+        coefs = self.run.spark.createDataFrame(rows, self.COEFFICIENT_SCHEMA)
+        coefs = self.run.materialize(coefs, "quality_coefficients")
+        scores = self.run.materialize(_union([part for part, _ in results]), "quality_scores")
+        return scores, coefs
 
-    @cached_property
+    @property
+    def quality_scores(self) -> DataFrame:
+        """Per lead row: lead_quality_score in [0, 100] from the month's balanced model."""
+        return self._quality[0]
+
+    @property
     def quality_weights(self) -> DataFrame:
-        self.quality_scores  # fits the models
-        rows = []
-        for month in self.months:
-            _, model = self.quality_models[month]
-            names = self.design(month).feature_names
-            rows.extend((month, name, float(c)) for name, c in zip(names, model.coefficients.toArray()))
-        df = self.run.spark.createDataFrame(rows, "month string, feature string, coefficient double")
-        return scoring.quality_weights(df)
+        """Standardised coefficients of each month's quality model with direction, share and rank."""
+        return scoring.quality_weights(self._quality[1])
 
     # ---- Stage A validation ------------------------------------------------
 
@@ -124,9 +132,14 @@ class ModelStage:
             "month", "file_id", "sheet_row", "label", "fold"
         )
 
+    OOF_COLUMNS = ("month", "file_id", "sheet_row", "model", "label", "p")
+
     @cached_property
     def out_of_fold(self) -> DataFrame:
         """Each lead row's probability from each candidate fitted without its fold."""
+        stored = self.run.stored("oof_scores")
+        if stored is not None:
+            return stored.select(*self.OOF_COLUMNS)
 
         def fit(month, fold, name):
             def task():
@@ -153,13 +166,22 @@ class ModelStage:
 
     # ---- final scores --------------------------------------------------------
 
+    SCORE_COLUMNS = (*ID_COLUMNS, "p_complete_docs", "p_register", "risk_category")
+    EXPLANATION_SCHEMA = (
+        "month string, model string, kind string, position int, feature string, value double, odds_ratio double, rule string"
+    )
+
     @cached_property
     def stage_b(self) -> DataFrame:
         return descriptive.stage_b_rate(self.run.leads, self.spec.wilson_z)
 
     @cached_property
-    def lead_scores(self) -> DataFrame:
-        """Chosen Stage A model refitted on the whole month, times the Stage B rate."""
+    def _final(self) -> tuple[DataFrame, DataFrame]:
+        """(scored leads, explanation rows) of the chosen model refitted per month."""
+        scores, expl = self.run.stored("lead_scores"), self.run.stored("model_explanation")
+        if scores is not None and expl is not None:
+            cols = [f.split(" ")[0] for f in self.EXPLANATION_SCHEMA.split(", ")]
+            return scores.select(*self.SCORE_COLUMNS), expl.select(*cols)
         chosen = {r["month"]: r["chosen"] for r in self.selection.collect()}
 
         def fit(month):
@@ -167,15 +189,22 @@ class ModelStage:
                 m = self.matrix(month)
                 name = chosen.get(month, scoring.CANDIDATES[0])
                 model = scoring.candidate_estimator(name, m.count(), self.spec, self.boosting_trees).fit(m)
-                self.final_models[month] = (name, model)
-                return scoring.positive_probability(model.transform(m)).select(*ID_COLUMNS, "p")
+                rows = explain_model(month, name, model, self.design(month).feature_names)
+                return scoring.positive_probability(model.transform(m)).select(*ID_COLUMNS, "p"), rows
 
             return task
 
-        stage_a = _union(self._parallel([fit(m) for m in self.months]))
+        results = self._parallel([fit(m) for m in self.months])
+        stage_a = _union([part for part, _ in results])
         scored = scoring.attach_stage_b(stage_a, self.stage_b, self.spec)
-        cols = (*ID_COLUMNS, "p_complete_docs", "p_register", "risk_category")
-        return self.run.materialize(scored.select(*cols), "lead_scores")
+        expl = self.run.spark.createDataFrame([r for _, rows in results for r in rows], self.EXPLANATION_SCHEMA)
+        expl = self.run.materialize(expl, "model_explanation")
+        return self.run.materialize(scored.select(*self.SCORE_COLUMNS), "lead_scores"), expl
+
+    @property
+    def lead_scores(self) -> DataFrame:
+        """Chosen Stage A model refitted on the whole month, times the Stage B rate."""
+        return self._final[0]
 
     @property
     def scored_leads(self) -> DataFrame:
@@ -184,30 +213,30 @@ class ModelStage:
 
     def explanation(self) -> DataFrame:
         """Odds ratios for a logistic winner, rules for a tree, importances for boosting."""
-        self.lead_scores
-        rows = []
-        for month in self.months:
-            name, model = self.final_models[month]
-            names = self.design(month).feature_names
-            if name == "logistic":
-                coefs = model.coefficients.toArray()
-                order = sorted(range(len(coefs)), key=lambda i: (-abs(coefs[i]), names[i]))
-                for pos, i in enumerate(order, 1):
-                    c = float(coefs[i])
-                    rows.append((month, name, "odds_ratio", pos, names[i], round(c, 3), round(_exp(c), 3), None))
-            elif name == "tree":
-                text = model.toDebugString
-                for i, n in sorted(enumerate(names), key=lambda t: -t[0]):
-                    text = text.replace(f"feature {i} ", f"{n} ")
-                for pos, line in enumerate(text.splitlines()[1:], 1):
-                    rows.append((month, name, "rule", pos, None, None, None, line.rstrip()))
-            else:
-                imp = model.featureImportances.toArray()
-                order = sorted(range(len(imp)), key=lambda i: (-imp[i], names[i]))
-                for pos, i in enumerate(order, 1):
-                    rows.append((month, name, "importance", pos, names[i], float(imp[i]), None, None))
-        schema = "month string, model string, kind string, position int, feature string, value double, odds_ratio double, rule string"
-        return self.run.spark.createDataFrame(rows, schema)
+        return self._final[1]
+
+
+def explain_model(month: str, name: str, model, names: list[str]) -> list[tuple]:
+    """Rows explaining one fitted Stage A model (sized by its feature count, not the data)."""
+    rows = []
+    if name == "logistic":
+        coefs = model.coefficients.toArray()
+        order = sorted(range(len(coefs)), key=lambda i: (-abs(coefs[i]), names[i]))
+        for pos, i in enumerate(order, 1):
+            c = float(coefs[i])
+            rows.append((month, name, "odds_ratio", pos, names[i], round(c, 3), round(_exp(c), 3), None))
+    elif name == "tree":
+        text = model.toDebugString
+        for i, n in sorted(enumerate(names), key=lambda t: -t[0]):
+            text = text.replace(f"feature {i} ", f"{n} ")
+        for pos, line in enumerate(text.splitlines()[1:], 1):
+            rows.append((month, name, "rule", pos, None, None, None, line.rstrip()))
+    else:
+        imp = model.featureImportances.toArray()
+        order = sorted(range(len(imp)), key=lambda i: (-imp[i], names[i]))
+        for pos, i in enumerate(order, 1):
+            rows.append((month, name, "importance", pos, names[i], float(imp[i]), None, None))
+    return rows
 
 
 def _exp(x: float) -> float:

@@ -11,6 +11,7 @@ same folder.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,11 +82,19 @@ def analyze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(jobs, name)(spark, tables_dir) for name in RESULTS}
 
 
-def write_result_tables(results: dict[str, DataFrame], out_dir: str) -> None:
-    """Publish each result under ``out_dir/<name>``, replacing only the months it holds."""
-    for name, df in results.items():
+def write_result_tables(results: dict[str, DataFrame], out_dir: str, threads: int = 8) -> None:
+    """Publish each result under ``out_dir/<name>``, replacing only the months it holds.
+
+    Tables are written from a small thread pool: most are small aggregates whose jobs
+    are dominated by scheduling latency, so concurrent submission keeps the cluster busy.
+    """
+    def publish(item):
+        name, df = item
         write_table(df, os.path.join(out_dir, name), ("month",))
 
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        list(pool.map(publish, results.items()))
+
 
 def manifest(spark: SparkSession, out_dir: str, names=RESULTS) -> DataFrame:
     """(table, month, rows) of published results, counted from the written tables."""

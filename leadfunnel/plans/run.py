@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,10 @@ from leadfunnel.session import work_path
 from leadfunnel.sources.tables import LeadTables
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
+# Bumped whenever a stage's output definition changes, so stored outputs are not reused.
+STAGE_VERSION = "1"
+COMPLETE_MARKER = "_COMPLETE"
+
 _RUNS: dict[tuple[str, str, int], "LeadRun"] = {}
 _LOCK = threading.Lock()
 
@@ -40,16 +45,25 @@ class LeadRun:
         self.spec = spec
         self.tables_dir = tables_dir
         self.tables = LeadTables(spark, tables_dir)
-        digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-        self.work_dir = work_dir or work_path(spark, "runs", digest)
+        self.work_dir = work_dir or work_path(spark, "runs", dataset_fingerprint(spark, tables_dir, spec))
 
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
 
+    def stored(self, name: str) -> DataFrame | None:
+        """A table written completely by an earlier run over the same inputs, if any."""
+        if os.path.exists(os.path.join(self.path(name), COMPLETE_MARKER)):
+            return self.spark.read.parquet(self.path(name))
+        return None
+
     def materialize(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ("month",)) -> DataFrame:
         """Write ``df`` under the work folder and return the table read back."""
         path = self.path(name)
         write_table(df, path, partition_by)
+        if os.path.isdir(path):
+            # Marks the table complete for reuse by later runs over the same inputs.
+            with open(os.path.join(path, COMPLETE_MARKER), "w") as fh:
+                fh.write(STAGE_VERSION)
         return self.spark.read.parquet(path).select(*df.columns)
 
     @cached_property
@@ -78,6 +92,25 @@ class LeadRun:
         return ModelStage(self)
 
 
+def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec) -> str:
+    """Digest of the input files (names, sizes, modification times), the spec and the stage version.
+
+    Stored stage outputs are keyed by it, so they are reused only for unchanged inputs.
+    """
+    h = hashlib.sha1()
+    h.update(os.path.abspath(tables_dir).encode())
+    if not os.path.isdir(tables_dir):
+        # Not a local folder: no cheap listing here, so never reuse stored outputs.
+        h.update(uuid.uuid4().bytes)
+    h.update(repr(spec).encode())
+    h.update(STAGE_VERSION.encode())
+    for root, _, files in sorted(os.walk(tables_dir)):
+        for f in sorted(files):
+            st = os.stat(os.path.join(root, f))
+            h.update(f"{root}/{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
+
+
 def run_for(spark: SparkSession, tables_dir: str, spec: FunnelSpec = DEFAULT_SPEC) -> LeadRun:
     """The shared run for a dataset folder within this session (built once)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), id(spec))

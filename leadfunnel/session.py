@@ -50,7 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="leadfunnel-")
+    folder = os.path.join(tempfile.gettempdir(), f"leadfunnel-work-{os.getuid()}")
+    os.makedirs(folder, exist_ok=True)
     spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
     return folder
