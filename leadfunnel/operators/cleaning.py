@@ -238,3 +238,68 @@ FROM (SELECT *, coalesce(regexp_replace(rm_assign_raw, '^\s+|\s+$', '', 'g') IN
       FROM clean_leads)
 GROUP BY month
 """
+
+_NUMERAL_SQL = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
+_STAGES_SQL = "('Fresh', 'Follow Up', 'Incomplete Lead', 'Document Invalid', 'Rejected', 'Closed', 'Registration Requested', 'Registered')"
+
+CLEAN_LEADS_RESULT_SQL = r"""
+SELECT month, branch, file_id, sheet_row, lead_id, source, campaign, created_date, rm_assign_date, lead_stage,
+  disposition, sub_disposition, talk_time, auto_dials, manual_dials, rm_name, rm_code, allocation_type,
+  doc_id_front, doc_id_back, doc_tax_card, doc_education, doc_bank, doc_photo,
+  CAST(rm_assign_date IS NULL AS INT) AS rm_unassigned_flag
+FROM clean_leads
+"""
+
+CLEANING_AUDIT_SQL = (
+    r"""
+SELECT month, rule, CAST(affected AS BIGINT) AS affected FROM (
+  SELECT r.month, count(*) AS rows_loaded, 22 AS columns_loaded, count(*) - count(c.file_id) AS duplicates_removed,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND r.campaign IS NULL) AS untagged_campaign,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND r.disposition IS NULL) AS never_dialed,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND c.rm_assign_date IS NULL) AS unassigned,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND r.talk_time IS NOT NULL AND NOT regexp_full_match(r.talk_time, """
+    + _NUMERAL_SQL
+    + r""")) AS unparsable_talk_time,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND r.created_date IS NOT NULL AND c.created_date IS NULL) AS unparsable_created_date,
+    count(*) FILTER (WHERE c.file_id IS NOT NULL AND c.lead_stage NOT IN """
+    + _STAGES_SQL
+    + r""") AS unknown_stage
+  FROM lead_rows r
+  JOIN (SELECT file_id FROM sheet_files
+        QUALIFY row_number() OVER (PARTITION BY branch, month ORDER BY as_of DESC, landed_at DESC, file_id DESC) = 1) s USING (file_id)
+  LEFT JOIN clean_leads c ON c.file_id = r.file_id AND c.sheet_row = r.sheet_row
+  GROUP BY r.month)
+UNPIVOT (affected FOR rule IN (rows_loaded, columns_loaded, duplicates_removed, untagged_campaign, never_dialed, unassigned,
+                                unparsable_talk_time, unparsable_created_date, unknown_stage))
+"""
+)
+
+QUARANTINE_BAD_ROWS_SQL = (
+    r"""
+SELECT month, file_id, sheet_row, lead_id, rule FROM (
+  SELECT c.month, c.file_id, c.sheet_row, c.lead_id, c.source, c.created_date, c.lead_stage,
+    r.rm_code, r.campaign, r.talk_time, r.auto_dials, r.manual_dials,
+    ro.rm_code AS roster_code, ca.campaign AS master_campaign, ca.source AS master_source
+  FROM clean_leads c JOIN lead_rows r ON r.file_id = c.file_id AND r.sheet_row = c.sheet_row
+  LEFT JOIN (SELECT DISTINCT rm_code FROM rm_roster) ro ON ro.rm_code = r.rm_code
+  LEFT JOIN campaigns ca ON ca.campaign = r.campaign) k,
+LATERAL (SELECT unnest(list_filter([
+    CASE WHEN lead_id IS NULL THEN 'null_lead_id' END,
+    CASE WHEN created_date IS NULL THEN 'bad_created_date' END,
+    CASE WHEN lead_stage NOT IN """
+    + _STAGES_SQL
+    + r""" THEN 'unknown_stage' END,
+    CASE WHEN rm_code IS NOT NULL AND roster_code IS NULL THEN 'unknown_rm' END,
+    CASE WHEN campaign IS NOT NULL AND master_campaign IS NULL THEN 'unknown_campaign' END,
+    CASE WHEN master_campaign IS NOT NULL AND source <> master_source THEN 'source_mismatch' END,
+    CASE WHEN (talk_time IS NOT NULL AND NOT regexp_full_match(talk_time, """
+    + _NUMERAL_SQL
+    + r"""))
+           OR (auto_dials IS NOT NULL AND NOT regexp_full_match(auto_dials, """
+    + _NUMERAL_SQL
+    + r"""))
+           OR (manual_dials IS NOT NULL AND NOT regexp_full_match(manual_dials, """
+    + _NUMERAL_SQL
+    + r""")) THEN 'bad_number' END], x -> x IS NOT NULL)) AS rule)
+"""
+)

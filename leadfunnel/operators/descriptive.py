@@ -501,3 +501,120 @@ FROM (SELECT month, rm_name, count(*) AS leads,
         sum(count(*)) OVER (PARTITION BY month) AS n, count(*) OVER (PARTITION BY month) AS rms
       FROM engineer_features GROUP BY month, rm_name)
 """
+
+_SEGMENT_COLUMNS_SQL = r"""
+  count(*) AS leads, CAST(sum(registered) AS BIGINT) AS registrations,
+  CAST(count(*) FILTER (WHERE docs_uploaded = 6) AS BIGINT) AS docs_complete,
+  CAST(sum(is_connected) AS BIGINT) AS connected,
+  round_even(avg(greatest(talk_time, 0)) * 10, 0) / 10 AS avg_talk_time,
+  round_even(avg(auto_dials) * 100, 0) / 100 AS avg_auto_dials,
+  round_even(avg(manual_dials) * 100, 0) / 100 AS avg_manual_dials,
+  round_even(100.0 * count(*) / sum(count(*)) OVER (PARTITION BY month) * 100, 0) / 100 AS lead_share_pct,
+  round_even(100.0 * sum(registered) / count(*) * 100, 0) / 100 AS registration_pct,
+  round_even(100.0 * sum(is_connected) / count(*) * 100, 0) / 100 AS connected_pct,
+  round_even(100.0 * count(*) FILTER (WHERE docs_uploaded = 6) / count(*) * 100, 0) / 100 AS completion_pct"""
+
+CAMPAIGN_SUMMARY_SQL = (
+    "SELECT month, campaign," + _SEGMENT_COLUMNS_SQL + r""",
+  100 - round_even(100.0 * sum(registered) / count(*) * 100, 0) / 100 AS dropoff_pct,
+  CASE WHEN sum(sum(registered)) OVER (PARTITION BY month) = 0 THEN 0.0
+       ELSE round_even(100.0 * sum(registered) / sum(sum(registered)) OVER (PARTITION BY month) * 100, 0) / 100 END AS contribution_pct
+FROM engineer_features GROUP BY month, campaign
+"""
+)
+
+ALLOCATION_SUMMARY_SQL = "SELECT month, allocation_type," + _SEGMENT_COLUMNS_SQL + "\nFROM engineer_features GROUP BY month, allocation_type\n"
+
+RM_SUMMARY_SQL = (
+    "SELECT month, rm_name," + _SEGMENT_COLUMNS_SQL + r""",
+  round_even(100.0 * count(*) FILTER (WHERE sub_bucket = 'not_interested') / count(*) * 100, 0) / 100 AS not_interested_pct,
+  round_even(100.0 * count(*) FILTER (WHERE sub_bucket = 'busy') / count(*) * 100, 0) / 100 AS busy_pct,
+  round_even(100.0 * count(*) FILTER (WHERE sub_bucket = 'dnp') / count(*) * 100, 0) / 100 AS dnp_pct,
+  round_even(100.0 * count(*) FILTER (WHERE sub_bucket = 'follow_up') / count(*) * 100, 0) / 100 AS follow_up_pct,
+  round_even(100.0 * count(*) FILTER (WHERE lead_stage = 'Incomplete Lead') / count(*) * 100, 0) / 100 AS incomplete_pct,
+  CAST(row_number() OVER (PARTITION BY month ORDER BY sum(registered) DESC, rm_name) AS INT) AS rm_rank_raw
+FROM engineer_features GROUP BY month, rm_name
+"""
+)
+
+REGISTRATION_INTERVALS_SQL = r"""
+SELECT month, dimension, value, n, registrations,
+  greatest(0.0, (p + 1.645 ^ 2 / (2 * n)) / (1 + 1.645 ^ 2 / n) - 1.645 * sqrt((p * (1 - p) + 1.645 ^ 2 / (4 * n)) / n) / (1 + 1.645 ^ 2 / n)) AS low,
+  p AS rate,
+  least(1.0, (p + 1.645 ^ 2 / (2 * n)) / (1 + 1.645 ^ 2 / n) + 1.645 * sqrt((p * (1 - p) + 1.645 ^ 2 / (4 * n)) / n) / (1 + 1.645 ^ 2 / n)) AS high
+FROM (
+  SELECT month, dimension, value, count(*) AS n, CAST(sum(registered) AS BIGINT) AS registrations, sum(registered) / count(*) AS p
+  FROM (SELECT month, registered, 'source' AS dimension, source AS value FROM engineer_features
+        UNION ALL SELECT month, registered, 'campaign', campaign FROM engineer_features
+        UNION ALL SELECT month, registered, 'rm_name', rm_name FROM engineer_features)
+  GROUP BY month, dimension, value)
+"""
+
+SOURCE_QUADRANTS_SQL = (
+    r"""
+SELECT month, source, leads, registration_pct, median_leads, median_registration_pct,
+  CASE WHEN leads >= median_leads AND registration_pct >= median_registration_pct THEN 'scale'
+       WHEN leads >= median_leads THEN 'fix'
+       WHEN registration_pct >= median_registration_pct THEN 'grow' ELSE 'deprioritise' END AS quadrant
+FROM (SELECT month, source, leads, registration_pct,
+        CAST(median(leads) OVER (PARTITION BY month) AS DOUBLE) AS median_leads,
+        CAST(median(registration_pct) OVER (PARTITION BY month) AS DOUBLE) AS median_registration_pct
+      FROM ("""
+    + SOURCE_SUMMARY_SQL
+    + "))\n"
+)
+
+BRANCH_FUNNEL_SQL = (
+    FUNNEL_SQL.replace("SELECT month, CAST(step AS INT)", "SELECT branch, month, CAST(step AS INT)")
+    .replace("PARTITION BY month", "PARTITION BY branch, month")
+    .replace("SELECT month, step, stage, leads FROM (\n      SELECT month,", "SELECT branch, month, step, stage, leads FROM (\n      SELECT branch, month,")
+    .replace("FROM engineer_features GROUP BY month)", "FROM engineer_features GROUP BY branch, month)")
+)
+
+FUNNEL_TRANSITIONS_SQL = (
+    r"""
+SELECT month, step, transition, leads_lost,
+  CASE WHEN prev_leads = 0 THEN 0.0 ELSE round_even(100.0 * leads_lost / prev_leads * 10, 0) / 10 END AS drop_pct,
+  CASE WHEN prev_leads = 0 THEN 0.0 ELSE round_even(100.0 * leads_lost / prev_leads * 10, 0) / 10 END > 50 AS critical
+FROM (SELECT month, step, prev_stage || ' → ' || stage AS transition, CAST(prev_leads - leads AS BIGINT) AS leads_lost, prev_leads
+      FROM (SELECT *, lag(leads) OVER (PARTITION BY month ORDER BY step) AS prev_leads,
+                   lag(stage) OVER (PARTITION BY month ORDER BY step) AS prev_stage
+            FROM ("""
+    + FUNNEL_SQL
+    + """))
+      WHERE step >= 2)
+"""
+)
+
+LARGEST_LEAK_SQL = (
+    "SELECT month, step, stage, leakage, leakage_pct FROM ("
+    + FUNNEL_SQL
+    + ") WHERE step >= 2 QUALIFY row_number() OVER (PARTITION BY month ORDER BY leakage DESC, step) = 1\n"
+)
+
+FUNNEL_SUMMARY_SQL = (
+    r"""
+SELECT month,
+  CASE WHEN max(leads) FILTER (WHERE step = 1) = 0 THEN 0.0
+       ELSE round_even(100.0 * (max(leads) FILTER (WHERE step = 1) - max(leads) FILTER (WHERE step = 7))
+                       / max(leads) FILTER (WHERE step = 1) * 10, 0) / 10 END AS overall_drop_pct,
+  arg_max(stage, leakage * 10 - step) FILTER (WHERE step >= 2) AS max_loss_stage,
+  max(leakage) FILTER (WHERE step >= 2) AS max_loss,
+  arg_max(stage, leakage_pct * 100 - step / 100.0) FILTER (WHERE step >= 2) AS max_leakage_stage,
+  max(leakage_pct) FILTER (WHERE step >= 2) AS max_leakage_pct
+FROM ("""
+    + FUNNEL_SQL
+    + ") GROUP BY month\n"
+)
+
+MONTHLY_TREND_SQL = (
+    r"""
+SELECT month, lag(month) OVER w AS prev_month, leads, registrations, registration_pct, completion_pct, connected_pct,
+  leads - lag(leads) OVER w AS leads_change, registrations - lag(registrations) OVER w AS registrations_change,
+  registration_pct - lag(registration_pct) OVER w AS registration_pct_change
+FROM ("""
+    + EXECUTIVE_KPIS_SQL
+    + """)
+WINDOW w AS (ORDER BY list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], month))
+"""
+)

@@ -95,3 +95,14 @@ SELECT c.*,
   CAST(rm_assign_date IS NULL AS INT) AS rm_unassigned_flag
 FROM clean_leads c LEFT JOIN disposition_codes d USING (sub_disposition)
 """
+
+ENGINEER_FEATURES_RESULT_SQL = r"""
+SELECT month, file_id, sheet_row, lead_id, registered, docs_uploaded, CAST(docs_uploaded = 6 AS INT) AS completed_docs,
+  docs_uploaded / 6.0 AS doc_progress_ratio, is_connected, sub_bucket, auto_dials + manual_dials AS total_dials,
+  greatest(talk_time, 0.0) AS talk_time,
+  CASE WHEN talk_time <= 0 THEN 'none' WHEN talk_time <= 60 THEN '0-1min' WHEN talk_time <= 180 THEN '1-3min'
+       WHEN talk_time <= 600 THEN '3-10min' ELSE '10min+' END AS talk_band,
+  CAST(list_position(['Fresh', 'Follow Up', 'Incomplete Lead', 'Document Invalid', 'Rejected', 'Closed',
+                      'Registration Requested', 'Registered'], lead_stage) - 1 AS INT) AS stage_index
+FROM engineer_features
+"""

@@ -92,3 +92,22 @@ JOIN (SELECT branch, month, file_id FROM sheet_files
 WHERE EXISTS (SELECT 1 FROM sheet_files o WHERE o.branch = s.branch AND o.month = s.month
               AND o.as_of > s.as_of AND o.landed_at < s.landed_at)
 """
+
+SNAPSHOT_STAGE_MOVES_SQL = r"""
+WITH cur AS (SELECT branch, month, file_id FROM sheet_files
+             QUALIFY row_number() OVER (PARTITION BY branch, month ORDER BY as_of DESC, landed_at DESC, file_id DESC) = 1),
+old AS (SELECT branch, month, file_id FROM sheet_files
+        QUALIFY row_number() OVER (PARTITION BY branch, month ORDER BY as_of, landed_at, file_id) = 1),
+pairs AS (SELECT cur.branch, cur.month, cur.file_id AS cur_file, old.file_id AS old_file
+          FROM cur JOIN old USING (branch, month) WHERE cur.file_id <> old.file_id),
+kept AS (SELECT file_id, lead_id, regexp_replace(lead_stage, '^\s+|\s+$', '', 'g') AS stage FROM lead_rows
+         WHERE lead_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY file_id, lead_id ORDER BY sheet_row) = 1),
+a AS (SELECT p.branch, p.month, k.lead_id, k.stage FROM pairs p JOIN kept k ON k.file_id = p.old_file),
+b AS (SELECT p.branch, p.month, k.lead_id, k.stage FROM pairs p JOIN kept k ON k.file_id = p.cur_file)
+SELECT coalesce(a.branch, b.branch) AS branch, coalesce(a.month, b.month) AS month,
+  CASE WHEN a.lead_id IS NULL THEN 'new' ELSE coalesce(a.stage, '(unknown)') END AS from_stage,
+  CASE WHEN b.lead_id IS NULL THEN 'dropped' ELSE coalesce(b.stage, '(unknown)') END AS to_stage,
+  count(*) AS leads
+FROM a FULL OUTER JOIN b ON a.branch = b.branch AND a.month = b.month AND a.lead_id = b.lead_id
+GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ landed tables registered under their names.
 
 from __future__ import annotations
 
-from leadfunnel.operators import cleaning, descriptive, features, snapshots
+from leadfunnel.operators import cleaning, descriptive, features, forecast, interventions, marketing, planning, snapshots
 
 _PRELUDE = (
     "WITH clean_leads AS (" + cleaning.CLEAN_LEADS_SQL + "),\n"
@@ -15,21 +15,45 @@ _PRELUDE = (
 )
 
 _QUERIES = {
+    "clean_leads": cleaning.CLEAN_LEADS_RESULT_SQL,
+    "cleaning_audit": cleaning.CLEANING_AUDIT_SQL,
+    "quarantine_bad_rows": cleaning.QUARANTINE_BAD_ROWS_SQL,
+    "unassigned_modes": cleaning.UNASSIGNED_MODES_SQL,
+    "engineer_features": features.ENGINEER_FEATURES_RESULT_SQL,
     "funnel": descriptive.FUNNEL_SQL,
+    "branch_funnel": descriptive.BRANCH_FUNNEL_SQL,
+    "funnel_transitions": descriptive.FUNNEL_TRANSITIONS_SQL,
+    "funnel_summary": descriptive.FUNNEL_SUMMARY_SQL,
+    "largest_leak": descriptive.LARGEST_LEAK_SQL,
     "executive_kpis": descriptive.EXECUTIVE_KPIS_SQL,
+    "monthly_trend": descriptive.MONTHLY_TREND_SQL,
+    "rm_summary": descriptive.RM_SUMMARY_SQL,
+    "rm_workload_balance": descriptive.RM_WORKLOAD_BALANCE_SQL,
     "source_summary": descriptive.SOURCE_SUMMARY_SQL,
+    "campaign_summary": descriptive.CAMPAIGN_SUMMARY_SQL,
+    "allocation_summary": descriptive.ALLOCATION_SUMMARY_SQL,
+    "source_quadrants": descriptive.SOURCE_QUADRANTS_SQL,
+    "registration_intervals": descriptive.REGISTRATION_INTERVALS_SQL,
     "target_progress": descriptive.TARGET_PROGRESS_SQL,
+    "stage_b_rate": descriptive.STAGE_B_RATE_SQL,
     "stage_friction": descriptive.STAGE_FRICTION_SQL,
     "disposition_friction": descriptive.DISPOSITION_FRICTION_SQL,
-    "stage_b_rate": descriptive.STAGE_B_RATE_SQL,
     "worst_segment": descriptive.WORST_SEGMENT_SQL,
-    "unassigned_modes": cleaning.UNASSIGNED_MODES_SQL,
-    "rm_workload_balance": descriptive.RM_WORKLOAD_BALANCE_SQL,
+    "target_summary": planning.TARGET_SUMMARY_SQL,
+    "realistic_ceiling": planning.REALISTIC_CEILING_SQL,
+    "path_to_target": planning.PATH_TO_TARGET_SQL,
+    "lever_sweep": planning.LEVER_SWEEP_SQL,
+    "source_rates": forecast.SOURCE_RATES_SQL,
+    "forecast_by_source": forecast.FORECAST_BY_SOURCE_SQL,
+    "top_campaigns": marketing.TOP_CAMPAIGNS_SQL,
+    "budget_reallocation": marketing.BUDGET_REALLOCATION_SQL,
 }
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> self-contained DuckDB SQL."""
     out = {name: _PRELUDE + sql for name, sql in _QUERIES.items()}
+    out["model_free_uplifts"] = _PRELUDE + interventions.MODEL_FREE_UPLIFTS_CTES + interventions.MODEL_FREE_UPLIFTS_SQL
     out["late_snapshot_audit"] = snapshots.LATE_SNAPSHOT_AUDIT_SQL
+    out["snapshot_stage_moves"] = snapshots.SNAPSHOT_STAGE_MOVES_SQL
     return out
