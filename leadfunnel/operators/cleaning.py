@@ -300,6 +300,6 @@ LATERAL (SELECT unnest(list_filter([
     + r"""))
            OR (manual_dials IS NOT NULL AND NOT regexp_full_match(manual_dials, """
     + _NUMERAL_SQL
-    + r""")) THEN 'bad_number' END], x -> x IS NOT NULL)) AS rule)
+    + r""")) THEN 'bad_number' END], lambda x: x IS NOT NULL)) AS rule)
 """
 )

@@ -20,7 +20,7 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
@@ -29,6 +29,19 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    """Order rows so that 116 and 116.0 (a nullable long read back as float) sort alike."""
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, f"{round(float(v), 6):.6f}".rjust(40)))
+        else:
+            out.append((2, repr(v)))
+    return tuple(out)
+
+
 def frames_equal(spark_df, expected: pd.DataFrame, tol: float = 1e-9) -> list[str]:
     """Compare as multisets of rows (column names must match); returns differences."""
     got = spark_df.toPandas()
@@ -36,8 +49,8 @@ def frames_equal(spark_df, expected: pd.DataFrame, tol: float = 1e-9) -> list[st
     if sorted(cols) != sorted(expected.columns):
         return [f"columns differ: {cols} vs {list(expected.columns)}"]
     expected = expected[cols]
-    rows_a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=repr)
-    rows_b = sorted((tuple(_norm(v) for v in r) for r in expected.itertuples(index=False)), key=repr)
+    rows_a = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=_sort_key)
+    rows_b = sorted((tuple(_norm(v) for v in r) for r in expected.itertuples(index=False)), key=_sort_key)
     if len(rows_a) != len(rows_b):
         return [f"row counts differ: {len(rows_a)} vs {len(rows_b)}"]
     diffs = []
