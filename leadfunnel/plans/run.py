@@ -11,11 +11,11 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadfunnel import paths
 from leadfunnel.operators import cleaning, features
 from leadfunnel.session import work_path
 from leadfunnel.sources.tables import LeadTables
@@ -52,7 +52,7 @@ class LeadRun:
 
     def stored(self, name: str) -> DataFrame | None:
         """A table written completely by an earlier run over the same inputs, if any."""
-        if os.path.exists(os.path.join(self.path(name), COMPLETE_MARKER)):
+        if paths.exists(self.spark, os.path.join(self.path(name), COMPLETE_MARKER)):
             return self.spark.read.parquet(self.path(name))
         return None
 
@@ -60,10 +60,8 @@ class LeadRun:
         """Write ``df`` under the work folder and return the table read back."""
         path = self.path(name)
         write_table(df, path, partition_by)
-        if os.path.isdir(path):
-            # Marks the table complete for reuse by later runs over the same inputs.
-            with open(os.path.join(path, COMPLETE_MARKER), "w") as fh:
-                fh.write(STAGE_VERSION)
+        # Marks the table complete for reuse by later runs over the same inputs.
+        paths.write_text(self.spark, os.path.join(path, COMPLETE_MARKER), STAGE_VERSION)
         return self.spark.read.parquet(path).select(*df.columns)
 
     @cached_property
@@ -93,27 +91,22 @@ class LeadRun:
 
 
 def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec) -> str:
-    """Digest of the input files (names, sizes, modification times), the spec and the stage version.
+    """Digest of the input files (paths, sizes, modification times), the spec and the stage version.
 
     Stored stage outputs are keyed by it, so they are reused only for unchanged inputs.
     """
     h = hashlib.sha1()
-    h.update(os.path.abspath(tables_dir).encode())
-    if not os.path.isdir(tables_dir):
-        # Not a local folder: no cheap listing here, so never reuse stored outputs.
-        h.update(uuid.uuid4().bytes)
+    h.update(tables_dir.rstrip("/").encode())
     h.update(repr(spec).encode())
     h.update(STAGE_VERSION.encode())
-    for root, _, files in sorted(os.walk(tables_dir)):
-        for f in sorted(files):
-            st = os.stat(os.path.join(root, f))
-            h.update(f"{root}/{f}:{st.st_size}:{st.st_mtime_ns}".encode())
+    for path, size, mtime in paths.file_listing(spark, tables_dir):
+        h.update(f"{path}:{size}:{mtime}".encode())
     return h.hexdigest()[:16]
 
 
 def run_for(spark: SparkSession, tables_dir: str, spec: FunnelSpec = DEFAULT_SPEC) -> LeadRun:
     """The shared run for a dataset folder within this session (built once)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), id(spec))
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), id(spec))
     with _LOCK:
         run = _RUNS.get(key)
         if run is None:
