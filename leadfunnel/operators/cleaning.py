@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions import flag, is_numeral, numeral_to_double, parse_landed_timestamp, strip_or_label, strip_unicode
-from leadfunnel.operators.snapshots import current_sheets, dedupe_sheet_rows
+from leadfunnel.operators.snapshots import current_sheets, dedupe_sheet_rows, first_rows
 from leadfunnel.session import broadcast_if_small
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
@@ -88,27 +88,24 @@ def clean_leads(lead_rows: DataFrame, sheet_files: DataFrame, spec: FunnelSpec =
 def cleaning_audit(lead_rows: DataFrame, sheet_files: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Per month, one (rule, affected) row for each cleaning rule, zeros included.
 
-    Raw and kept counts come from the same scan: the de-duplication window marks the
-    kept rows instead of filtering them, so one aggregate counts both.
+    Raw and kept counts come from the same shuffle: the de-duplication aggregate also
+    counts the rows folded into each kept row, so the monthly aggregate sums those for
+    the rows loaded and counts kept rows for everything else.
     """
-    from pyspark.sql import Window
-
     data_columns = [c for c in lead_rows.columns if c not in ("file_id", "sheet_row")]
-    first = Window.partitionBy("file_id", "lead_id").orderBy("sheet_row")
-    marked = current_rows(lead_rows, sheet_files).withColumn("_kept", F.row_number().over(first) == 1)
-    kept = F.col("_kept")
+    kept = first_rows(current_rows(lead_rows, sheet_files), copies_column="_copies")
     stage = strip_unicode("lead_stage")
-    agg = marked.groupBy("month").agg(
-        F.count(F.lit(1)).alias("rows_loaded"),
-        F.count_if(kept).alias("_kept_rows"),
-        F.count_if(kept & F.col("campaign").isNull()).alias("untagged_campaign"),
-        F.count_if(kept & F.col("disposition").isNull()).alias("never_dialed"),
-        F.count_if(kept & parse_landed_timestamp("rm_assign_date").isNull()).alias("unassigned"),
-        F.count_if(kept & F.col("talk_time").isNotNull() & ~is_numeral("talk_time")).alias("unparsable_talk_time"),
-        F.count_if(kept & F.col("created_date").isNotNull() & parse_landed_timestamp("created_date").isNull()).alias(
+    agg = kept.groupBy("month").agg(
+        F.sum("_copies").alias("rows_loaded"),
+        F.count(F.lit(1)).alias("_kept_rows"),
+        F.count_if(F.col("campaign").isNull()).alias("untagged_campaign"),
+        F.count_if(F.col("disposition").isNull()).alias("never_dialed"),
+        F.count_if(parse_landed_timestamp("rm_assign_date").isNull()).alias("unassigned"),
+        F.count_if(F.col("talk_time").isNotNull() & ~is_numeral("talk_time")).alias("unparsable_talk_time"),
+        F.count_if(F.col("created_date").isNotNull() & parse_landed_timestamp("created_date").isNull()).alias(
             "unparsable_created_date"
         ),
-        F.count_if(kept & ~F.coalesce(stage.isin(*spec.stages), F.lit(False))).alias("unknown_stage"),
+        F.count_if(~F.coalesce(stage.isin(*spec.stages), F.lit(False))).alias("unknown_stage"),
     )
     wide = agg.select(
         "month",

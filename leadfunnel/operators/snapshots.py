@@ -46,10 +46,29 @@ def late_snapshot_audit(sheet_files: DataFrame) -> DataFrame:
     )
 
 
+def first_rows(rows: DataFrame, copies_column: str | None = None) -> DataFrame:
+    """Keep the first row (smallest sheet_row) per (file_id, lead_id); null ids are one key per file.
+
+    A keyed aggregate of ``min(struct(sheet_row, ...))`` rather than a ranking window: the
+    partial aggregate keeps one row per key and task before the shuffle, so a hot key (all
+    id-less rows of a big sheet, or one lead id repeated many times) moves as one row per
+    task instead of landing whole in one sorted window partition. Exact copies of a row
+    compare equal, so which copy survives does not matter. With ``copies_column`` the
+    number of rows folded into each kept row is returned too.
+    """
+    rest = [c for c in rows.columns if c not in ("file_id", "lead_id", "sheet_row")]
+    aggs = [F.min(F.struct("sheet_row", *rest)).alias("_first")]
+    if copies_column:
+        aggs.append(F.count(F.lit(1)).alias(copies_column))
+    grouped = rows.groupBy("file_id", "lead_id").agg(*aggs)
+    picked = {c: F.col(f"_first.{c}") for c in ("sheet_row", *rest)}
+    cols = [picked.get(c, F.col(c)).alias(c) for c in rows.columns]
+    return grouped.select(*cols, *([copies_column] if copies_column else []))
+
+
 def dedupe_sheet_rows(rows: DataFrame) -> DataFrame:
     """Keep the first row (smallest sheet_row) per (file_id, lead_id); null ids are one key per file."""
-    first = Window.partitionBy("file_id", "lead_id").orderBy("sheet_row")
-    return rows.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
+    return first_rows(rows)
 
 
 def snapshot_stage_moves(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
