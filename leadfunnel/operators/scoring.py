@@ -109,10 +109,13 @@ def fit_quality_model(matrix: DataFrame):
 
 
 def quality_scores(matrix: DataFrame, scaler, model, low: float = 0.0, high: float = 100.0) -> DataFrame:
-    """Log-odds rescaled to [low, high] with the batch's min and max, @1."""
+    """Log-odds rescaled to [low, high] with the month's min and max, @1.
+
+    The bounds are a partial aggregate (one row per month) joined back by broadcast.
+    """
     scored = model.transform(scaler.transform(matrix)).withColumn("_m", vector_to_array("rawPrediction")[1])
-    bounds = scored.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
-    s = scored.crossJoin(F.broadcast(bounds))
+    bounds = scored.groupBy("month").agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+    s = scored.join(F.broadcast(bounds), "month")
     value = (F.col("_m") - F.col("_lo")) / (F.col("_hi") - F.col("_lo") + F.lit(1e-9)) * F.lit(high - low) + F.lit(low)
     return s.withColumn("lead_quality_score", round_half_even(value, 1))
 
