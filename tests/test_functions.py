@@ -53,7 +53,7 @@ def test_safe_ratio_and_wilson(spark):
     assert rows[0] == (0.0, 0.0, 0.0, 0.0)
     assert rows[1][1] == 0.0 and rows[1][2] == 0.0 and 0 < rows[1][3] < 1
     assert rows[2][3] == 1.0 and rows[2][2] == 1.0
-    # Published Stage B interval of the reference workload: 74.8% [72.4, 77.0].
+    # 706 registrations among 944 complete leads: 74.8%, 90% interval [72.4, 77.0].
     assert round(rows[3][2], 3) == 0.748 and round(rows[3][1], 3) == 0.724 and round(rows[3][3], 3) == 0.770
 
 
