@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.functions import flag, is_numeral, numeral_to_double, parse_landed_timestamp, strip_or_label, strip_unicode
-from leadfunnel.operators.snapshots import current_sheets, dedupe_sheet_rows, first_rows
+from leadfunnel.operators.snapshots import current_sheets, first_rows
 from leadfunnel.session import broadcast_if_small
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
 STRIPPED_COLUMNS = ("source", "rm_name", "lead_stage", "allocation_type")
 NUMERIC_COLUMNS = ("talk_time", "auto_dials", "manual_dials")
+# Rows folded into a kept row by de-duplication (1 when it had no copies).
+COPIES_COLUMN = "_copies"
 DATE_COLUMNS = ("created_date", "rm_assign_date")
 
 CLEAN_COLUMNS = (
@@ -55,15 +57,26 @@ CLEAN_COLUMNS = (
 )
 
 
+# Landed text columns the cleaned table is derived from (free-text remarks are not kept).
+RAW_TEXT_COLUMNS = tuple(
+    c for c in CLEAN_COLUMNS if c not in ("month", "branch", "file_id", "sheet_row", "lead_id", "rm_unassigned_flag")
+)
+# Columns of the kept raw rows as the run stores them.
+KEPT_COLUMNS = ("month", "branch", "file_id", "sheet_row", "lead_id", *RAW_TEXT_COLUMNS, COPIES_COLUMN)
+
+
 def current_rows(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
     """Raw rows of the current sheets, tagged with their branch."""
     sheets = broadcast_if_small(current_sheets(sheet_files).select("file_id", "branch"))
     return lead_rows.join(sheets, "file_id")
 
 
-def kept_rows(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFrame:
-    """Raw text rows that survive sheet selection and de-duplication."""
-    return dedupe_sheet_rows(current_rows(lead_rows, sheet_files))
+def kept_rows(lead_rows: DataFrame, sheet_files: DataFrame, copies_column: str | None = None) -> DataFrame:
+    """Raw text rows that survive sheet selection and de-duplication.
+
+    With ``copies_column`` each kept row also carries the number of rows folded into it.
+    """
+    return first_rows(current_rows(lead_rows, sheet_files), copies_column=copies_column)
 
 
 def clean_values(raw: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
@@ -86,17 +99,25 @@ def clean_leads(lead_rows: DataFrame, sheet_files: DataFrame, spec: FunnelSpec =
 
 
 def cleaning_audit(lead_rows: DataFrame, sheet_files: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per month, one (rule, affected) row for each cleaning rule, zeros included.
+    """Per month, one (rule, affected) row for each cleaning rule, zeros included."""
+    kept = first_rows(current_rows(lead_rows, sheet_files), copies_column=COPIES_COLUMN)
+    return audit_kept_rows(kept, len(data_columns(lead_rows)), spec)
+
+
+def data_columns(lead_rows: DataFrame) -> list[str]:
+    """The landed sheet's data columns (everything but the file and row position)."""
+    return [c for c in lead_rows.columns if c not in ("file_id", "sheet_row")]
+
+
+def audit_kept_rows(kept: DataFrame, columns_loaded: int, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """The cleaning audit from kept raw rows carrying ``_copies`` (rows folded into each).
 
-    Raw and kept counts come from the same shuffle: the de-duplication aggregate also
-    counts the rows folded into each kept row, so the monthly aggregate sums those for
-    the rows loaded and counts kept rows for everything else.
+    The de-duplication aggregate already counted the rows folded into each kept row, so
+    the monthly aggregate sums those for the rows loaded and counts kept rows for the rest.
     """
-    data_columns = [c for c in lead_rows.columns if c not in ("file_id", "sheet_row")]
-    kept = first_rows(current_rows(lead_rows, sheet_files), copies_column="_copies")
     stage = strip_unicode("lead_stage")
     agg = kept.groupBy("month").agg(
-        F.sum("_copies").alias("rows_loaded"),
+        F.sum(COPIES_COLUMN).alias("rows_loaded"),
         F.count(F.lit(1)).alias("_kept_rows"),
         F.count_if(F.col("campaign").isNull()).alias("untagged_campaign"),
         F.count_if(F.col("disposition").isNull()).alias("never_dialed"),
@@ -110,7 +131,7 @@ def cleaning_audit(lead_rows: DataFrame, sheet_files: DataFrame, spec: FunnelSpe
     wide = agg.select(
         "month",
         "rows_loaded",
-        F.lit(len(data_columns)).cast("bigint").alias("columns_loaded"),
+        F.lit(columns_loaded).cast("bigint").alias("columns_loaded"),
         (F.col("rows_loaded") - F.col("_kept_rows")).alias("duplicates_removed"),
         "untagged_campaign",
         "never_dialed",

@@ -33,7 +33,8 @@ def clean_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_for(spark, tables_dir)
-    return cleaning.cleaning_audit(run.tables.lead_rows, run.tables.sheet_files, run.spec)
+    columns_loaded = len(cleaning.data_columns(run.tables.lead_rows))
+    return cleaning.audit_kept_rows(run.kept_raw, columns_loaded, run.spec)
 
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

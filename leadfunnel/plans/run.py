@@ -22,7 +22,7 @@ from leadfunnel.sources.tables import LeadTables
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
 # Bumped whenever a stage's output definition changes, so stored outputs are not reused.
-STAGE_VERSION = "1"
+STAGE_VERSION = "2"
 COMPLETE_MARKER = "_COMPLETE"
 
 _RUNS: dict[tuple[str, str, int], "LeadRun"] = {}
@@ -65,18 +65,27 @@ class LeadRun:
         return self.spark.read.parquet(path).select(*df.columns)
 
     @cached_property
-    def clean(self) -> DataFrame:
-        """The cleaned lead table (written partitioned by month)."""
+    def kept_raw(self) -> DataFrame:
+        """Raw text of the kept rows with their copy counts, written once (partitioned by month).
+
+        The only shuffle of whole landed rows: the cleaned table is a projection of it and
+        the audits scan just the columns they check.
+        """
+        stored = self.stored("kept_rows")
+        if stored is not None:
+            return stored.select(*cleaning.KEPT_COLUMNS)
         t = self.tables
-        df = cleaning.clean_leads(t.lead_rows, t.sheet_files, self.spec)
-        out = self.materialize(df, "clean_leads")
-        return out.select(*cleaning.CLEAN_COLUMNS)
+        kept = cleaning.kept_rows(t.lead_rows, t.sheet_files, cleaning.COPIES_COLUMN).select(*cleaning.KEPT_COLUMNS)
+        return self.materialize(kept, "kept_rows")
 
     @cached_property
-    def kept_raw(self) -> DataFrame:
-        """Raw text of the kept rows, for the audits that look at the landed text."""
-        t = self.tables
-        return cleaning.kept_rows(t.lead_rows, t.sheet_files)
+    def clean(self) -> DataFrame:
+        """The cleaned lead table (written partitioned by month)."""
+        stored = self.stored("clean_leads")
+        if stored is not None:
+            return stored.select(*cleaning.CLEAN_COLUMNS)
+        df = cleaning.clean_values(self.kept_raw, self.spec).select(*cleaning.CLEAN_COLUMNS)
+        return self.materialize(df, "clean_leads").select(*cleaning.CLEAN_COLUMNS)
 
     @property
     def leads(self) -> DataFrame:
