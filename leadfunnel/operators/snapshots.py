@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.functions import strip_unicode
+from leadfunnel.session import broadcast_if_small
 
 
 def current_sheets(sheet_files: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def snapshot_stage_moves(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFr
         pairs.select("branch", "month", F.col("old_file").alias("file_id"), F.lit("old").alias("side"))
     )
     rows = lead_rows.filter(F.col("lead_id").isNotNull()).select("file_id", "sheet_row", "lead_id", "lead_stage")
-    kept = dedupe_sheet_rows(rows.join(F.broadcast(wanted), "file_id"))
+    kept = dedupe_sheet_rows(rows.join(broadcast_if_small(wanted), "file_id"))
     staged = kept.select("branch", "month", "lead_id", "side", strip_unicode("lead_stage").alias("stage"))
     by_lead = staged.groupBy("branch", "month", "lead_id").agg(
         F.max(F.when(F.col("side") == "old", F.col("stage"))).alias("old_stage"),
