@@ -221,6 +221,36 @@ def top_leads(scored: DataFrame, k: int = 100, by: Sequence[str] = ("month",)) -
     )
 
 
+def scores_by_segment(scored: DataFrame, key: str = "branch", by: Sequence[str] = ("month",)) -> DataFrame:
+    """Per scope and segment: leads, expected against actual registrations, mean score and band counts.
+
+    Expected registrations are the sum of p_register, so a segment's gap shows where the
+    model over- or under-predicts; one partial aggregate over the scored rows.
+    """
+    band = F.col("risk_category")
+    g = scored.groupBy(*by, key).agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.sum("p_register").alias("expected_registrations"),
+        F.sum("registered").cast("bigint").alias("registrations"),
+        F.avg("p_register").alias("mean_p_register"),
+        F.count_if(band == "High Probability").alias("high_probability"),
+        F.count_if(band == "Medium Probability").alias("medium_probability"),
+        F.count_if(band == "Low Probability").alias("low_probability"),
+    )
+    return g.select(
+        *by,
+        key,
+        "leads",
+        round_half_even("expected_registrations", 2).alias("expected_registrations"),
+        "registrations",
+        round_half_even(F.col("registrations") - F.col("expected_registrations"), 2).alias("gap"),
+        round_half_even("mean_p_register", 4).alias("mean_p_register"),
+        "high_probability",
+        "medium_probability",
+        "low_probability",
+    )
+
+
 def calibration_check(scored: DataFrame, tolerance: float = 0.15, by: Sequence[str] = ("month",)) -> DataFrame:
     """Σ p_register against actual registrations, plus range and flag sanity counts."""
     g = scored.groupBy(*by).agg(

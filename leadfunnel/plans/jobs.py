@@ -343,6 +343,11 @@ def top_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.top_leads(run_for(spark, tables_dir).models.scored_leads)
 
 
+def lead_scores_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration scores summarised per landing branch and month, to compare branches."""
+    return scoring.scores_by_segment(run_for(spark, tables_dir).models.scored_leads, "branch")
+
+
 def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return scoring.calibration_check(run_for(spark, tables_dir).models.scored_leads)

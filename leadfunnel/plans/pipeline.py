@@ -52,6 +52,7 @@ RESULTS = (
     "score_distribution",
     "top_leads",
     "calibration_check",
+    "lead_scores_by_branch",
     "rm_performance",
     "verdict_counts",
     "rm_extremes",

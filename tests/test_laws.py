@@ -52,3 +52,23 @@ def test_model_laws(spark, small_dir):
     n = jobs.clean_leads(spark, small_dir).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
     assert dist.select("month", "n").exceptAll(n).count() == 0
     assert all(r["bins"] == 50 for r in dist.collect())
+
+
+def test_scores_by_branch_match_brute_force(spark, small_dir):
+    got = jobs.lead_scores_by_branch(spark, small_dir).toPandas()
+    scores = jobs.lead_scores(spark, small_dir).select("month", "file_id", "sheet_row", "p_register", "risk_category").toPandas()
+    leads = jobs.engineer_features(spark, small_dir).select("month", "file_id", "sheet_row", "registered").toPandas()
+    branches = jobs.clean_leads(spark, small_dir).select("file_id", "branch").distinct().toPandas()
+    rows = scores.merge(leads, on=["month", "file_id", "sheet_row"]).merge(branches, on="file_id")
+    assert len(rows) == len(scores)
+    want = {}
+    for (month, branch), g in rows.groupby(["month", "branch"]):
+        want[(month, branch)] = (len(g), g["p_register"].sum(), int(g["registered"].sum()), g["p_register"].mean(),
+                                 int((g["risk_category"] == "High Probability").sum()),
+                                 int((g["risk_category"] == "Low Probability").sum()))
+    assert len(got) == len(want)
+    for r in got.itertuples():
+        n, expected, actual, mean, high, low = want[(r.month, r.branch)]
+        assert r.leads == n and r.registrations == actual and r.high_probability == high and r.low_probability == low
+        assert abs(r.expected_registrations - expected) <= 0.005 + 1e-9 and abs(r.mean_p_register - mean) <= 5e-5 + 1e-12
+        assert r.high_probability + r.medium_probability + r.low_probability == r.leads
