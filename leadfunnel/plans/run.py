@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from leadfunnel.sources.tables import LeadTables
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
 # Bumped whenever a stage's output definition changes, so stored outputs are not reused.
-STAGE_VERSION = "2"
+STAGE_VERSION = "3"
 COMPLETE_MARKER = "_COMPLETE"
+ATTEMPT_PREFIX = "attempt-"
 
 _RUNS: dict[tuple[str, str, int], "LeadRun"] = {}
 _LOCK = threading.Lock()
@@ -51,17 +53,30 @@ class LeadRun:
         return os.path.join(self.work_dir, name)
 
     def stored(self, name: str) -> DataFrame | None:
-        """A table written completely by an earlier run over the same inputs, if any."""
-        if paths.exists(self.spark, os.path.join(self.path(name), COMPLETE_MARKER)):
-            return self.spark.read.parquet(self.path(name))
-        return None
+        """A table written completely by an earlier run over the same inputs, if any.
+
+        The completion marker names the attempt folder holding the table.
+        """
+        marker = os.path.join(self.path(name), COMPLETE_MARKER)
+        if not paths.exists(self.spark, marker):
+            return None
+        version, _, attempt = paths.read_text(self.spark, marker).partition("\n")
+        if version != STAGE_VERSION or not attempt.strip():
+            return None
+        return self.spark.read.parquet(os.path.join(self.path(name), ATTEMPT_PREFIX + attempt.strip()))
 
     def materialize(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ("month",)) -> DataFrame:
-        """Write ``df`` under the work folder and return the table read back."""
-        path = self.path(name)
+        """Write ``df`` under the work folder and return the table read back.
+
+        Each write goes to its own attempt folder and the marker is written last, so two
+        sessions building the same stage never write into each other's files, and a
+        reader only ever sees a complete attempt.
+        """
+        attempt = uuid.uuid4().hex[:16]
+        path = os.path.join(self.path(name), ATTEMPT_PREFIX + attempt)
         write_table(df, path, partition_by)
         # Marks the table complete for reuse by later runs over the same inputs.
-        paths.write_text(self.spark, os.path.join(path, COMPLETE_MARKER), STAGE_VERSION)
+        paths.write_text(self.spark, os.path.join(self.path(name), COMPLETE_MARKER), f"{STAGE_VERSION}\n{attempt}")
         return self.spark.read.parquet(path).select(*df.columns)
 
     @cached_property

@@ -61,6 +61,8 @@ def test_paths_exist_mark_and_list(spark):
     assert paths.exists(spark, marker)
     with open(marker) as fh:
         assert fh.read() == "1"
+    paths.write_text(spark, marker, "3\nabc")
+    assert paths.read_text(spark, marker) == "3\nabc"
     listed = paths.file_listing(spark, root)
-    assert [os.path.basename(p) for p, _, _ in listed] == ["_DONE"] and listed[0][1] == 1
+    assert [os.path.basename(p) for p, _, _ in listed] == ["_DONE"] and listed[0][1] == 5
     assert paths.file_listing(spark, os.path.join(root, "missing")) == []
