@@ -85,11 +85,17 @@ def snapshot_stage_moves(lead_rows: DataFrame, sheet_files: DataFrame) -> DataFr
         pairs.select("branch", "month", F.col("old_file").alias("file_id"), F.lit("old").alias("side"))
     )
     rows = lead_rows.filter(F.col("lead_id").isNotNull()).select("file_id", "sheet_row", "lead_id", "lead_stage")
-    kept = dedupe_sheet_rows(rows.join(broadcast_if_small(wanted), "file_id"))
-    staged = kept.select("branch", "month", "lead_id", "side", strip_unicode("lead_stage").alias("stage"))
-    by_lead = staged.groupBy("branch", "month", "lead_id").agg(
-        F.max(F.when(F.col("side") == "old", F.col("stage"))).alias("old_stage"),
-        F.max(F.when(F.col("side") == "cur", F.col("stage"))).alias("cur_stage"),
+    tagged = rows.join(broadcast_if_small(wanted), "file_id")
+    # Each file belongs to one (branch, month) and one side, so one keyed aggregate takes
+    # each side's first row (smallest sheet_row) per lead: one shuffle, partial aggregation
+    # absorbing a lead id repeated many times.
+    first = {
+        side: F.min(F.when(F.col("side") == side, F.struct("sheet_row", strip_unicode("lead_stage").alias("stage"))))
+        for side in ("old", "cur")
+    }
+    by_lead = tagged.groupBy("branch", "month", "lead_id").agg(
+        first["old"]["stage"].alias("old_stage"),
+        first["cur"]["stage"].alias("cur_stage"),
         F.max(F.when(F.col("side") == "old", F.lit(1))).alias("in_old"),
         F.max(F.when(F.col("side") == "cur", F.lit(1))).alias("in_cur"),
     )
