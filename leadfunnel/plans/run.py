@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadfunnel import paths
 from leadfunnel.operators import cleaning, features
 from leadfunnel.session import work_path
-from leadfunnel.sources.tables import LeadTables
+from leadfunnel.sources.tables import SCHEMAS, LeadTables, table_path
 from leadfunnel.spec import DEFAULT_SPEC, FunnelSpec
 
 # Bumped whenever a stage's output definition changes, so stored outputs are not reused.
@@ -115,7 +115,7 @@ class LeadRun:
 
 
 def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec) -> str:
-    """Digest of the input files (paths, sizes, modification times), the spec and the stage version.
+    """Digest of the landed tables' files (paths, sizes, modification times), the spec and the stage version.
 
     Stored stage outputs are keyed by it, so they are reused only for unchanged inputs.
     """
@@ -123,8 +123,10 @@ def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec)
     h.update(tables_dir.rstrip("/").encode())
     h.update(repr(spec).encode())
     h.update(STAGE_VERSION.encode())
-    for path, size, mtime in paths.file_listing(spark, tables_dir):
-        h.update(f"{path}:{size}:{mtime}".encode())
+    # Only the tables the run reads are listed: the folder may hold other, much larger data.
+    for name in sorted(SCHEMAS):
+        for path, size, mtime in paths.file_listing(spark, table_path(tables_dir, name)):
+            h.update(f"{path}:{size}:{mtime}".encode())
     return h.hexdigest()[:16]
 
 
