@@ -80,6 +80,12 @@ class ModelStage:
             self._matrices[month] = m.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
         return self._matrices[month]
 
+    def release(self) -> None:
+        """Drop the persisted month matrices; the model outputs later jobs read are written."""
+        for m in self._matrices.values():
+            m.unpersist()
+        self._matrices.clear()
+
     def _parallel(self, tasks):
         with ThreadPoolExecutor(max_workers=self.fit_threads) as pool:
             return list(pool.map(lambda t: t(), tasks))

@@ -114,6 +114,7 @@ def analyze_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_for(spark, tables_dir)
     out = run.path("analysis")
     write_result_tables(analyze(spark, tables_dir), out)
+    run.release()
     return manifest(spark, out)
 
 
@@ -122,4 +123,5 @@ def write_result_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_for(spark, tables_dir)
     out = run.path("results")
     write_result_tables(analyze(spark, tables_dir), out)
+    run.release()
     return manifest(spark, out)

@@ -114,6 +114,13 @@ class LeadRun:
         return ModelStage(self)
 
 
+    def release(self) -> None:
+        """Free executor storage held for model fitting, if any fit ran in this session."""
+        models = self.__dict__.get("models")
+        if models is not None:
+            models.release()
+
+
 def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec) -> str:
     """Digest of the landed tables' files (paths, sizes, modification times), the spec and the stage version.
 
