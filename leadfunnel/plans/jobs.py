@@ -32,6 +32,7 @@ def clean_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how many rows each cleaning rule touched (rows loaded, duplicates, untagged, unparsable, ...)."""
     run = run_for(spark, tables_dir)
     columns_loaded = len(cleaning.data_columns(run.tables.lead_rows))
     return cleaning.audit_kept_rows(run.kept_raw, columns_loaded, run.spec)
@@ -45,46 +46,56 @@ def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unassigned_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, unassigned leads by the parsed-date rule and by the raw-text rule, with where they disagree."""
     run = run_for(spark, tables_dir)
     return cleaning.unassigned_modes(run.kept_raw, run.spec)
 
 
 def engineer_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned lead with its funnel flags, document progress, buckets, talk band and stage order."""
     return run_for(spark, tables_dir).leads.select(*features.FEATURE_COLUMNS)
 
 
 def funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-step onboarding funnel per month: leads, share, step conversion and leakage."""
     run = run_for(spark, tables_dir)
     return descriptive.funnel(run.leads, run.spec)
 
 
 def branch_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven-step funnel per landing branch and month, computed in one job."""
     run = run_for(spark, tables_dir)
     return descriptive.funnel(run.leads, run.spec, by=("branch", "month"))
 
 
 def funnel_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six step-to-step transitions per month: leads lost, drop rate and a critical flag."""
     return descriptive.funnel_transitions(funnel(spark, tables_dir))
 
 
 def funnel_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per month: first-to-last drop and the steps losing most leads and most share."""
     return descriptive.funnel_summary(funnel(spark, tables_dir))
 
 
 def largest_leak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the funnel step after the first that loses the most leads."""
     return descriptive.largest_leak(funnel(spark, tables_dir))
 
 
 def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline monthly KPIs: volume, registrations, connection, effort, completion and gap to target."""
     run = run_for(spark, tables_dir)
     return descriptive.executive_kpis(run.leads, run.tables.monthly_targets, run.spec)
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of the headline KPIs across the loaded months, in calendar order."""
     return descriptive.monthly_trend(executive_kpis(spark, tables_dir))
 
 
 def rm_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per RM and month: volume, outcomes, effort, friction shares and a rank by registrations."""
     run = run_for(spark, tables_dir)
     return descriptive.rm_summary(run.leads, run.spec)
 
@@ -95,55 +106,67 @@ def rm_workload_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per acquisition source and month: volume, registrations, connection, completion and drop-off."""
     return descriptive.source_summary(run_for(spark, tables_dir).leads)
 
 
 def campaign_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign and month: volume, outcomes, drop-off and share of the month's registrations."""
     return descriptive.campaign_summary(run_for(spark, tables_dir).leads)
 
 
 def allocation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per allocation type and month: the same segment metrics as the other summaries."""
     return descriptive.allocation_summary(run_for(spark, tables_dir).leads)
 
 
 def source_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source placed in a volume-by-conversion quadrant split at the medians across sources."""
     return descriptive.source_quadrants(source_summary(spark, tables_dir))
 
 
 def registration_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registration rate with a 90% Wilson interval for every source, campaign and RM of a month."""
     run = run_for(spark, tables_dir)
     return descriptive.registration_intervals(run.leads, run.spec.wilson_z)
 
 
 def target_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations against the monthly target: gap, share done, capped progress and gauge zone."""
     run = run_for(spark, tables_dir)
     return descriptive.target_progress(run.clean, run.tables.monthly_targets, run.spec)
 
 
 def stage_b_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the registration rate among leads with all six documents, with its Wilson interval."""
     run = run_for(spark, tables_dir)
     return descriptive.stage_b_rate(run.leads, run.spec.wilson_z)
 
 
 def disposition_friction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, leads stuck in the four friction buckets (not interested, busy, no pickup, follow-up)."""
     run = run_for(spark, tables_dir)
     return descriptive.disposition_friction(run.leads, run.spec)
 
 
 def stage_friction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, leads in the two document-failure stages."""
     run = run_for(spark, tables_dir)
     return descriptive.stage_friction(run.clean, run.spec)
 
 
 def worst_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the lowest-converting source and campaign among those with enough leads."""
     return descriptive.worst_segment(run_for(spark, tables_dir).leads)
 
 
 def late_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed sheets that arrived after a newer snapshot of their branch and month, so were not used."""
     return snapshots.late_snapshot_audit(run_for(spark, tables_dir).tables.sheet_files)
 
 
 def snapshot_stage_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and month, how leads moved between stages from the earliest to the current sheet."""
     t = run_for(spark, tables_dir).tables
     return snapshots.snapshot_stage_moves(t.lead_rows, t.sheet_files)
 
@@ -152,40 +175,48 @@ def snapshot_stage_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Long-form design matrix (early-lifecycle features, completion label) of every lead."""
     run = run_for(spark, tables_dir)
     return matrix.model_matrix_long(run.leads, run.spec)
 
 
 def lead_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lead's 0-100 quality score from the month's class-balanced penalised logistic model."""
     return run_for(spark, tables_dir).models.quality_scores
 
 
 def quality_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardised coefficients of each month's quality model with direction and share of weight."""
     return run_for(spark, tables_dir).models.quality_weights
 
 
 def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lead's cross-validation fold (five, shuffled, keeping the completion balance)."""
     return run_for(spark, tables_dir).models.folds
 
 
 def out_of_fold_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's completion probability from each candidate model fitted without its fold."""
     return run_for(spark, tables_dir).models.out_of_fold
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated ROC-AUC, average precision and Brier score of the three candidates per month."""
     return run_for(spark, tables_dir).models.comparison
 
 
 def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Stage A model chosen per month: logistic unless another wins by the AUC margin."""
     return run_for(spark, tables_dir).models.selection
 
 
 def lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lead's registration probability (Stage A times Stage B) with its risk band."""
     return run_for(spark, tables_dir).models.lead_scores
 
 
 def model_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chosen model explained: odds ratios, tree rules or feature importances."""
     return run_for(spark, tables_dir).models.explanation()
 
 
@@ -200,38 +231,38 @@ def _totals(run):
 
 
 def target_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Six headline planning metrics per month against the target."""
     return planning.target_summary(_totals(run_for(spark, tables_dir)))
 
 
 def realistic_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Registrations if document completion doubled (capped), and the shortfall left."""
     return planning.realistic_ceiling(_totals(run_for(spark, tables_dir)))
 
 
 def path_to_target(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Completion needed, volume needed and a blended plan to reach the monthly target."""
     return planning.path_to_target(_totals(run_for(spark, tables_dir)))
 
 
 def lever_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Single-lever what-ifs per month (conversion, volume, completion) with their gap to target."""
     return planning.lever_sweep(_totals(run_for(spark, tables_dir)))
 
 
 def source_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Leads, registrations and rate per source and month, the base of the forecasts."""
     return forecast.source_rates(run_for(spark, tables_dir).leads)
 
 
 def forecast_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Expected registrations per source under each volume plan, with rate-uncertainty bounds."""
     run = run_for(spark, tables_dir)
     return forecast.forecast_by_source(forecast.source_rates(run.leads), run.tables.volume_plans, run.spec.wilson_z)
 
 
 def forecast_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Total expected registrations per plan with a resampled 90% interval from outcome noise."""
     run = run_for(spark, tables_dir)
     rates = forecast.source_rates(run.leads)
     by_source = forecast.forecast_by_source(rates, run.tables.volume_plans, run.spec.wilson_z)
@@ -240,84 +271,86 @@ def forecast_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_by_rm(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Expected registrations per RM under each plan, from lead share, rate and efficiency."""
     run = run_for(spark, tables_dir)
     totals = forecast.plan_totals(forecast.source_rates(run.leads), run.tables.volume_plans)
     return forecast.forecast_by_rm(run.models.scored_leads, totals)
 
 
 def rm_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Each RM's registrations against what their lead mix predicts, with efficiency and a verdict."""
     run = run_for(spark, tables_dir)
     return performance.rm_performance(run.models.scored_leads, run.spec)
 
 
 def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Number of RMs per performance verdict per month, zeros included."""
     return performance.verdict_counts(rm_performance(spark, tables_dir))
 
 
 def rm_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """The five weakest and five strongest RMs by efficiency per month."""
     return performance.rm_extremes(rm_performance(spark, tables_dir))
 
 
 def worst_rm(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Per month, the RM with the lowest efficiency against predicted registrations."""
     return performance.worst_rm(rm_performance(spark, tables_dir))
 
 
 def coaching_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Registrations gained by coaching the bottom-quartile RMs up to the median efficiency."""
     return performance.coaching_uplift(rm_performance(spark, tables_dir))
 
 
 def model_free_uplifts(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Four interventions sized per month without a model: source shift, completion, connection, recovery."""
     run = run_for(spark, tables_dir)
     return interventions.model_free_uplifts(run.leads, forecast.source_rates(run.leads), run.spec)
 
 
 def ranked_interventions(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """All interventions of a month ranked by uplift, with running uplift and projection."""
     run = run_for(spark, tables_dir)
     regs = descriptive.month_totals(run.leads).select("month", "registrations")
     return interventions.ranked_interventions(model_free_uplifts(spark, tables_dir), coaching_uplift(spark, tables_dir), regs)
 
 
 def intervention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Baseline, total uplift, best case and shortfall against target per month."""
     return interventions.intervention_summary(ranked_interventions(spark, tables_dir), _totals(run_for(spark, tables_dir)))
 
 
 def _ranking(spark, tables_dir, with_quality: bool):
-
+    """Sources and campaigns ranked by registrations per thousand leads, shared by the marketing jobs."""
     run = run_for(spark, tables_dir)
     quality = run.models.quality_scores if with_quality else None
     return marketing.channel_ranking(run.leads, quality)
 
 
 def channel_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources and campaigns ranked by registrations per thousand leads, with shares and quality."""
     return _ranking(spark, tables_dir, True)
 
 
 def top_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """The fifteen most efficient campaigns of each month."""
     return marketing.top_campaigns(_ranking(spark, tables_dir, False))
 
 
 def budget_reallocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """A month's lead volume re-split across sources by efficiency, with the expected gain."""
     return marketing.budget_reallocation(_ranking(spark, tables_dir, False))
 
 
 def marketing_highlights(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Best sources by quality, conversion and volume, best campaign and reallocation gain."""
     ranking = _ranking(spark, tables_dir, True)
     return marketing.marketing_highlights(ranking, marketing.budget_reallocation(ranking))
 
 
 def quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean lead-quality score by RM, source and campaign per month."""
     run = run_for(spark, tables_dir)
     q = run.leads.join(run.models.quality_scores.drop("lead_id"), ["month", "file_id", "sheet_row"])
     dims = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in ("rm_name", "source", "campaign")])
@@ -329,17 +362,17 @@ def quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Number of leads per risk band per month."""
     return scoring.risk_summary(run_for(spark, tables_dir).models.lead_scores)
 
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Histogram of registration probabilities in 50 bins on [0, 1] and the median, per month."""
     return scoring.score_distribution(run_for(spark, tables_dir).models.lead_scores)
 
 
 def top_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """The 100 leads most likely to register per month, for callers to prioritise."""
     return scoring.top_leads(run_for(spark, tables_dir).models.scored_leads)
 
 
@@ -349,12 +382,12 @@ def lead_scores_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Scored probabilities against actual registrations, with range and flag checks, per month."""
     return scoring.calibration_check(run_for(spark, tables_dir).models.scored_leads)
 
 
 def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """The ten bottleneck findings of each month with culprit, metric and root cause."""
     run = run_for(spark, tables_dir)
     return findings.bottlenecks(
         largest_leak(spark, tables_dir),
@@ -367,12 +400,12 @@ def bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bottleneck_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """Each month's findings split into critical and monitor, with counts."""
     return findings.bottleneck_severity(bottlenecks(spark, tables_dir))
 
 
 def executive_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-
+    """The monthly narrative digest as ordered text lines."""
     return digest.executive_digest(
         executive_kpis(spark, tables_dir),
         bottlenecks(spark, tables_dir),
