@@ -10,6 +10,7 @@ from leadfunnel.operators.snapshots import first_rows
 
 
 def _rows():
+    # Lead rows made up for the test.
     rows = []
     # A hot key: many id-less rows in one sheet, listed out of order.
     for r in range(400, 0, -1):
