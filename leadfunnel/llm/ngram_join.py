@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.common import read_documents, staged
@@ -198,13 +198,10 @@ def verified_links(cells: DataFrame, percent: int) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "a binary, b binary")
 
 
-def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles and component_id.
+def components(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """doc_id, text_key, n_shingles, component and component_id of every row of docs.
 
-    Two documents are linked when their sets of ``length``-word shingles (ASCII letters
-    lower-cased) have a Jaccard similarity of at least ``percent`` %. ``component_id`` is the
-    smallest doc_id that can be reached over links. A null or empty text has no shingles and no
-    links; a null id never names a component that has other ids. Other columns are ignored.
+    ``component`` names the group of linked documents; it is null for texts without shingles.
     """
     sets = staged(describe(docs, length, percent), "shingles")
     same = sets.filter("set_id is not null").groupBy("set_id")
@@ -213,13 +210,42 @@ def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     cells = staged(candidate_cells(nodes), "cells")
     compared = nodes.join(cells.select("set_id").distinct(), "set_id", "left_semi")
     shingles = staged(whole_sets(docs, compared, length).dropDuplicates(["set_id"]), "compared")
-    components = connected_components(verified_links(cells.join(shingles, "set_id"), percent))
-    named = nodes.select("set_id", "lowest_id").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    linked = connected_components(verified_links(cells.join(shingles, "set_id"), percent))
+    named = nodes.select("set_id", "lowest_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
-    named = named.join(lowest, "component").select("set_id", "component_id")
-    found = sets.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    return found.select("doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    named = named.join(lowest, "component").select("set_id", "component", "component_id")
+    found = sets.select("doc_id", "text_key", "n_shingles", "set_id").join(named, "set_id", "left")
+    own = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return found.select("doc_id", "text_key", "n_shingles", "component", own.alias("component_id"))
+
+
+def link_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: doc_id, n_shingles and component_id.
+
+    Two documents are linked when their sets of ``length``-word shingles (ASCII letters
+    lower-cased) have a Jaccard similarity of at least ``percent`` %. ``component_id`` is the
+    smallest doc_id that can be reached over links. A null or empty text has no shingles and no
+    links; a null id never names a component that has other ids. Other columns are ignored.
+    """
+    return components(docs, length, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_first(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of linked ones: the one with the smallest id.
+
+    Of rows with the same id and text one stays. Texts without shingles are in no group.
+    """
+    found = components(docs, length, percent)
+    key = F.coalesce("component", F.concat(F.lit("row"), F.xxhash64("doc_id", "text_key").cast("string")).cast("binary"))
+    first = found.groupBy(key.alias("component")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first"))
+    first = first.select(row_key(F.col("first.doc_id"), F.col("first.text_key")).alias("row_key"))
+    rows = docs.withColumn("row_key", row_key(F.col("doc_id"), F.xxhash64("text")))
+    return rows.join(first, "row_key").dropDuplicates(["row_key"]).select(*docs.columns)
+
+
+def row_key(doc_id: Column, text_key: Column) -> Column:
+    return F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("null")), text_key.cast("string"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

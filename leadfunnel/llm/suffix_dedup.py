@@ -117,18 +117,27 @@ def repeated_in_bucket(rows: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return np.split(repeated[take], cuts)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes left.
+def whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Extend removed bytes to all bytes of their characters."""
+    if not removed.any():
+        return removed
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(removed, first), np.diff(np.append(first, len(data))))
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] = ("doc_id",), characters: bool = False) -> DataFrame:
+    """One row per row of ``docs``: n_bytes, n_removed, n_spans and ``kept``, the bytes left.
 
     A byte of the UTF-8 text goes when it lies in a string of ``length`` bytes that also starts
     anywhere else, in the same or another document; strings are judged on the texts as given
     and never cross documents. ``n_spans`` counts the maximal runs removed. A cut may fall
-    inside a character, so the rest is binary. A null text counts as empty; repeated rows are
+    inside a character, so the rest is binary; with ``characters``, a character that is cut goes
+    altogether and the rest is valid UTF-8. ``carry`` names columns to return as well. A null text counts as empty; repeated rows are
     documents of their own; other columns are ignored. ``length`` must be 64 or more.
     """
     if length < 2 * PIECE:
         raise ValueError(f"length must be at least {2 * PIECE}")
-    packs = pack_documents(docs.select("doc_id", "text"))
+    packs = pack_documents(docs.select(*dict.fromkeys([*carry, "text"])))
     buckets = buckets_for(packs)
 
     def anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +198,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                     shift = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
                     hit = repeated[np.repeat(place, each) + shift]
                     removed = covered(len(data), (np.repeat(offsets[owner] + first, each) + shift)[hit], length)
+                if characters:
+                    removed = whole_characters(data, removed)
                 opens = removed.copy()
                 opens[1:] &= ~removed[:-1]
                 opens[offsets[:-1][offsets[:-1] < len(data)]] |= removed[offsets[:-1][offsets[:-1] < len(data)]]
@@ -196,7 +207,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
                 left = data[~removed]
                 cuts = offsets - np.append(0, np.cumsum(removed))[offsets]
                 kept = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(left.tobytes())])
-                yield pa.RecordBatch.from_arrays([own.column("doc_id"), pa.array(np.diff(offsets)), pa.array(lost), pa.array(spans), kept], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([*[own.column(name) for name in carry], pa.array(np.diff(offsets)), pa.array(lost), pa.array(spans), kept], [*carry, "n_bytes", "n_removed", "n_spans", "kept"])
 
     names = ["bucket", "pack", "text", "size", "content", "count"]
     marked = recurring(packs, anchors, buckets, np.uint32).mapInArrow(mark, f"{PACKED}, done boolean")
@@ -207,7 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     found = answered.groupBy("pack").agg(F.collect_list(F.struct("bucket", "repeated")).alias("found"))
     repeated = open_packs.join(found, "pack", "left").select("content", "found")
     whole = marked.filter("done").select("content", F.lit(None).cast("array<struct<bucket: bigint, repeated: binary>>").alias("found"))
-    schema = StructType([docs.schema["doc_id"]])
+    schema = StructType([docs.schema[name] for name in carry])
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
     return repeated.unionByName(whole).mapInArrow(cut, schema)
