@@ -19,6 +19,8 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/leadfunnel-llm/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    # Spark deletes shuffle files once the JVM has collected the plans that made them.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

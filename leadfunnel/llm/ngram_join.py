@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.common import read_documents, staged
@@ -131,18 +131,38 @@ def candidate_cells(nodes: DataFrame) -> DataFrame:
     return dealt.select("set_id", F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
 
 
-def whole_sets(docs: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
-    """All shingles of the given nodes, made anew from the text of one document of each."""
+def of_similar_size(cells: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Cells without the members whose size no other member of the cell comes near enough to.
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for slab in slabs(batch.column("text"), lower=True):
-                found = [own.tobytes() for own in shingle_sets(slab, length)]
-                yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(slab.first, slab.size), pa.array(found, pa.binary())], ["set_id", "shingles"])
+    A cell has a bounded number of members, so its window is small.
+    """
+    size = F.col("n_shingles")
+    order = Window.partitionBy("cell").orderBy("n_shingles")
+    sized = cells.join(nodes.select("set_id", "n_shingles"), "set_id").withColumns({"below": F.lag(size).over(order), "above": F.lead(size).over(order)})
+    near = [F.coalesce(100 * small >= percent * large, F.lit(False)) for small, large in ((F.col("below"), size), (size, F.col("above")))]
+    return sized.filter(near[0] | near[1]).select("set_id", "cell")
+
+
+def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """set_id and text of one document for each of the given nodes."""
+    keyed = docs.select(row_key(F.col("doc_id"), F.xxhash64("text")).alias("row_key"), "text")
+    wanted = nodes.select("set_id", row_key(F.col("row.doc_id"), F.col("row.text_key")).alias("row_key"))
+    return keyed.join(wanted, "row_key").select("set_id", "text").dropDuplicates(["set_id"])
 
-    keyed = docs.select(F.struct("doc_id", F.xxhash64("text")).alias("row"), "text")
-    texts = keyed.join(nodes.select("set_id", "row"), keyed["row"].eqNullSafe(nodes["row"])).select("set_id", "text")
-    return texts.mapInArrow(build, "set_id binary, shingles binary")
+
+def links_between(cells: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links that connect all similar nodes that share a cell.
+
+    First, each node is compared in one of its cells. That connects most groups of copies, and
+    cells whose members are all connected by then have nothing to add.
+    """
+    first = cells.groupBy("set_id").agg(F.min("cell").alias("cell")).select("cell").distinct()
+    found = staged(verified_links(cells.join(first, "cell", "left_semi").join(texts, "set_id"), length, percent), "first-links")
+    known = connected_components(found).withColumnRenamed("node", "set_id")
+    rest = cells.join(first, "cell", "left_anti")
+    mixed = rest.join(known, "set_id", "left").groupBy("cell").agg(F.min(F.coalesce("component", "set_id")).alias("a"), F.max(F.coalesce("component", "set_id")).alias("b"))
+    rest = rest.join(mixed.filter("a != b").select("cell"), "cell", "left_semi")
+    return found.unionByName(verified_links(rest.join(texts, "set_id"), length, percent))
 
 
 def links_in(members: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -174,8 +194,11 @@ def links_in(members: list[np.ndarray], percent: int) -> Iterator[tuple[int, int
             yield from ((int(i), root) for i in found)
 
 
-def verified_links(cells: DataFrame, percent: int) -> DataFrame:
-    """Verify the members of each cell; rows of a cell stand together and are read as a stream."""
+def verified_links(cells: DataFrame, length: int, percent: int) -> DataFrame:
+    """Verify the members of each cell; rows of a cell stand together and are read as a stream.
+
+    Texts are sent rather than shingles, which take more room and hardly compress.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, ids, members = None, [], []
@@ -186,13 +209,14 @@ def verified_links(cells: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.binary()), pa.array([ids[i] for _, i in found], pa.binary())], ["a", "b"])
 
         for batch in batches:
-            keys, names, sets = batch.column("cell").to_pylist(), batch.column("set_id").to_pylist(), batch.column("shingles")
+            keys, names = batch.column("cell").to_pylist(), batch.column("set_id").to_pylist()
+            sets = (own for slab in slabs(batch.column("text"), lower=True) for own in shingle_sets(slab, length))
             for i, key in enumerate(keys):
                 if key != cell:
                     yield from finish()
                     cell, ids, members = key, [], []
                 ids.append(names[i])
-                members.append(np.frombuffer(sets[i].as_py(), np.uint64))
+                members.append(next(sets))
         yield from finish()
 
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(verify, "a binary, b binary")
@@ -207,10 +231,10 @@ def components(docs: DataFrame, length: int, percent: int) -> DataFrame:
     same = sets.filter("set_id is not null").groupBy("set_id")
     nodes = same.agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.min("doc_id").alias("lowest_id"), F.first("first").alias("first"), F.first("n_shingles").alias("n_shingles"))
     nodes = staged(nodes.withColumn("group", F.xxhash64("n_shingles", "first")), "nodes")
-    cells = staged(candidate_cells(nodes), "cells")
+    cells = staged(of_similar_size(candidate_cells(nodes), nodes, percent), "cells")
     compared = nodes.join(cells.select("set_id").distinct(), "set_id", "left_semi")
-    shingles = staged(whole_sets(docs, compared, length).dropDuplicates(["set_id"]), "compared")
-    linked = connected_components(verified_links(cells.join(shingles, "set_id"), percent))
+    texts = staged(texts_of(docs, compared), "compared")
+    linked = connected_components(links_between(cells, texts, length, percent))
     named = nodes.select("set_id", "lowest_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.withColumn("component", F.coalesce("component", "set_id"))
     lowest = named.groupBy("component").agg(F.min("lowest_id").alias("component_id"))

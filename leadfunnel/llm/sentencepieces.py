@@ -352,7 +352,7 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, pieces: Pieces, k: int) -> I
     position = starts[where]
     position[(ends - each)[each > 0]] = drawn.position[each > 0]
     own = mix(keys[drawn.row] + drawn.number.astype(np.uint64))
-    ids, counts, log_prob = complete(lattice, position, mix(np.repeat(own, each) + where.astype(np.uint64)))
+    ids, counts, log_prob = complete(lattice, position, mix(np.repeat(own, each) + (where - np.repeat(cuts[drawn.row], each)).astype(np.uint64)))
     tokens, logs = np.append(0, np.cumsum(counts)), np.append(0, np.cumsum(log_prob))
     for i, head in enumerate(drawn.heads):
         a, b = ends[i] - each[i], ends[i]
