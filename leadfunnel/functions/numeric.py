@@ -36,9 +36,12 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.when(d == 0, F.lit(0.0)).otherwise(F.try_divide(n, d))
 
 
-def percent(x: Column | str, digits: int = 2) -> Column:
-    """100 * x rounded half to even."""
-    return round_half_even(_col(x) * F.lit(100.0), digits)
+def percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
+    """100 * part / whole rounded half to even, 0.0 when whole is zero.
+
+    The product comes first: 100 * 23 / 160 is the exact tie 14.375, 23 / 160 * 100 is not.
+    """
+    return round_half_even(safe_ratio(_col(part) * F.lit(100.0), whole), digits)
 
 
 def z_for_confidence(confidence: float) -> float:

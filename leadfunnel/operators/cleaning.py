@@ -76,7 +76,8 @@ def kept_rows(lead_rows: DataFrame, sheet_files: DataFrame, copies_column: str |
 
     With ``copies_column`` each kept row also carries the number of rows folded into it.
     """
-    return first_rows(current_rows(lead_rows, sheet_files), copies_column=copies_column)
+    needed = ("month", "branch", "file_id", "sheet_row", "lead_id", *RAW_TEXT_COLUMNS)
+    return first_rows(current_rows(lead_rows, sheet_files).select(*needed), copies_column=copies_column)
 
 
 def clean_values(raw: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:

@@ -47,14 +47,14 @@ def executive_kpis(leads: DataFrame, monthly_targets: DataFrame, spec: FunnelSpe
         "month",
         "leads",
         "registrations",
-        percent(safe_ratio("registrations", "leads")).alias("registration_pct"),
-        percent(safe_ratio("connected", "leads")).alias("connected_pct"),
+        percent("registrations", "leads").alias("registration_pct"),
+        percent("connected", "leads").alias("connected_pct"),
         round_half_even("_avg_talk", 1).alias("avg_talk_time"),
         round_half_even("_avg_auto", 2).alias("avg_auto_dials"),
         round_half_even("_avg_manual", 2).alias("avg_manual_dials"),
         "docs_complete",
-        percent(safe_ratio("docs_complete", "leads")).alias("completion_pct"),
-        percent(F.col("registrations") / F.greatest(F.col("docs_complete"), F.lit(1))).alias("reg_per_complete_pct"),
+        percent("docs_complete", "leads").alias("completion_pct"),
+        percent("registrations", F.greatest(F.col("docs_complete"), F.lit(1))).alias("reg_per_complete_pct"),
         "target",
         (F.col("target") - F.col("registrations")).alias("gap"),
     )
@@ -89,10 +89,10 @@ def segment_metrics(leads: DataFrame, key: str, by: Sequence[str] = BY_MONTH, ex
         round_half_even("_avg_talk", 1).alias("avg_talk_time"),
         round_half_even("_avg_auto", 2).alias("avg_auto_dials"),
         round_half_even("_avg_manual", 2).alias("avg_manual_dials"),
-        percent(safe_ratio("leads", F.sum("leads").over(scope))).alias("lead_share_pct"),
-        percent(safe_ratio("registrations", "leads")).alias("registration_pct"),
-        percent(safe_ratio("connected", "leads")).alias("connected_pct"),
-        percent(safe_ratio("docs_complete", "leads")).alias("completion_pct"),
+        percent("leads", F.sum("leads").over(scope)).alias("lead_share_pct"),
+        percent("registrations", "leads").alias("registration_pct"),
+        percent("connected", "leads").alias("connected_pct"),
+        percent("docs_complete", "leads").alias("completion_pct"),
         *(extra or {}).keys(),
     )
 
@@ -103,8 +103,8 @@ def rm_summary(leads: DataFrame, spec: FunnelSpec = DEFAULT_SPEC, by: Sequence[s
     extra["_incomplete"] = F.count_if(F.col("lead_stage") == spec.incomplete_stage)
     m = segment_metrics(leads, "rm_name", by, extra)
     rank = Window.partitionBy(*by).orderBy(F.desc("registrations"), F.asc("rm_name"))
-    shares = {f"{b}_pct": percent(safe_ratio(f"_{b}", "leads")) for b in ("not_interested", "busy", "dnp", "follow_up")}
-    shares["incomplete_pct"] = percent(safe_ratio("_incomplete", "leads"))
+    shares = {f"{b}_pct": percent(f"_{b}", "leads") for b in ("not_interested", "busy", "dnp", "follow_up")}
+    shares["incomplete_pct"] = percent("_incomplete", "leads")
     return m.withColumns(shares).withColumn("rm_rank_raw", F.row_number().over(rank)).drop(*extra.keys())
 
 
@@ -121,7 +121,7 @@ def campaign_summary(leads: DataFrame, by: Sequence[str] = BY_MONTH) -> DataFram
     return m.withColumns(
         {
             "dropoff_pct": F.lit(100.0) - F.col("registration_pct"),
-            "contribution_pct": percent(safe_ratio("registrations", F.sum("registrations").over(scope))),
+            "contribution_pct": percent("registrations", F.sum("registrations").over(scope)),
         }
     )
 
@@ -166,13 +166,13 @@ def funnel_from_counts(counts: DataFrame, by: Sequence[str] = BY_MONTH) -> DataF
     prev = F.coalesce(F.lag("leads").over(order), F.col("leads"))
     top = F.first("leads").over(order)
     with_prev = counts.withColumns({"_prev": prev, "_top": top})
-    conv = percent(safe_ratio("leads", "_prev"))
+    conv = percent("leads", "_prev")
     return with_prev.select(
         *by,
         F.col("step").cast("int").alias("step"),
         "stage",
         F.col("leads").cast("bigint").alias("leads"),
-        percent(safe_ratio("leads", "_top")).alias("pct_of_leads"),
+        percent("leads", "_top").alias("pct_of_leads"),
         conv.alias("step_conversion_pct"),
         (F.col("_prev") - F.col("leads")).cast("bigint").alias("leakage"),
         (F.lit(100.0) - conv).alias("leakage_pct"),
@@ -358,7 +358,7 @@ def worst_segment(leads: DataFrame, min_leads: int = 100, by: Sequence[str] = BY
     rate = F.col("registrations") / F.col("leads")
     order = Window.partitionBy(*by, "dimension").orderBy(rate, F.col("value"))
     ranked = g.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") == 1)
-    return ranked.select(*by, "dimension", "value", "leads", "registrations", percent(rate).alias("rate_pct"))
+    return ranked.select(*by, "dimension", "value", "leads", "registrations", percent("registrations", "leads").alias("rate_pct"))
 
 
 
@@ -378,8 +378,8 @@ def rm_workload_balance(leads: DataFrame, tolerance: float = 0.20, by: Sequence[
         *by,
         "rm_name",
         "leads",
-        percent(F.col("leads") / F.col("_n")).alias("lead_share_pct"),
-        percent(F.lit(1.0) / F.col("_rms")).alias("even_share_pct"),
+        percent("leads", "_n").alias("lead_share_pct"),
+        percent(F.lit(1.0), "_rms").alias("even_share_pct"),
         round_half_even(ratio, 3).alias("load_ratio"),
         F.when(ratio > 1 + tolerance, F.lit("overloaded"))
         .when(ratio < 1 - tolerance, F.lit("underloaded"))

@@ -174,7 +174,8 @@ def score_distribution(scores: DataFrame, bins: int = 50, by: Sequence[str] = ("
     The median is exact: rounded scores have at most 10,001 distinct values, so it is read
     from cumulative counts of a per-value aggregate rather than by gathering all scores.
     """
-    b = F.least(F.floor(F.col("p_register") * bins), F.lit(bins - 1)).cast("int")
+    # Scores have four decimals; whole numbers put 0.58 into its own bin, not the one below.
+    b = F.least(F.floor(F.rint(F.col("p_register") * 10_000) * bins / 10_000), F.lit(bins - 1)).cast("int")
     per_value = scores.groupBy(*by, "p_register").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy(*by).orderBy("p_register")
     scope = Window.partitionBy(*by)

@@ -36,7 +36,8 @@ def late_snapshot_audit(sheet_files: DataFrame) -> DataFrame:
     and an earlier ``landed_at``. Computed with a running maximum of ``as_of`` in landing
     order, so it is one window over the sheet list rather than a self-join.
     """
-    landing = Window.partitionBy("branch", "month").orderBy("landed_at", "file_id").rowsBetween(
+    # A range that ends a microsecond earlier leaves out sheets landed at the same time.
+    landing = Window.partitionBy("branch", "month").orderBy(F.unix_micros("landed_at")).rangeBetween(
         Window.unboundedPreceding, -1
     )
     flagged = sheet_files.withColumn("_newest_before", F.max("as_of").over(landing))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadfunnel.functions import round_half_even
 
 FOLD_BUCKETS = 1 << 12
+SCORE_BUCKETS = 1 << 14
 
 
 def stratified_folds(
@@ -30,10 +31,11 @@ def stratified_folds(
 
     Rows are ordered by a seeded hash of their key (so neither file order nor id order
     shows through), ranked within (scope, label, hash bucket), offset by the sizes of the
-    earlier buckets, and dealt round-robin. The result does not depend on partitioning.
+    earlier buckets, and dealt round-robin. A bucket is a range of hashes, so the folds
+    depend neither on partitioning nor on ``buckets`` (rounded up to a power of two).
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in id_cols])
-    keyed = rows.withColumns({"_h": h, "_b": F.pmod(h, F.lit(buckets))})
+    keyed = rows.withColumns({"_h": h, "_b": F.shiftright(h, 64 - (buckets - 1).bit_length())})
     group = [*by, label]
     sizes = keyed.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -43,24 +45,19 @@ def stratified_folds(
     return ranked.withColumn("fold", F.pmod(F.col("_rank") - 1, F.lit(k)).cast("int")).drop("_h", "_b", "_offset", "_rank")
 
 
-def ranking_metrics(scores: DataFrame, score: str = "p", label: str = "label", by: Sequence[str] = ("month", "model"), buckets: int | None = None) -> DataFrame:
+def ranking_metrics(scores: DataFrame, score: str = "p", label: str = "label", by: Sequence[str] = ("month", "model"), buckets: int = SCORE_BUCKETS) -> DataFrame:
     """ROC-AUC (ties count half), average precision and Brier score per scope, unrounded.
 
-    Distinct scores are aggregated first. They are then range-partitioned on (scope,
-    descending score), so every bucket holds a contiguous, similarly sized slice of the
-    ordering even when scores crowd near the base rate; running sums are taken inside a
-    bucket and offset by the totals of the buckets before it (a small aggregate).
+    Distinct scores are aggregated first. Each falls into one of ``buckets`` equal slices of
+    [0, 1], a fixed function of the score, so that every part of the plan agrees on it;
+    running sums are taken inside a bucket and offset by the totals of the higher buckets.
     """
     per_score = scores.groupBy(*by, score).agg(
         F.sum(F.col(label)).cast("double").alias("_pos"),
         F.sum(F.lit(1) - F.col(label)).cast("double").alias("_neg"),
         F.sum(F.pow(F.col(score) - F.col(label), 2)).alias("_sq"),
     )
-    n_buckets = buckets or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_score = (
-        per_score.repartitionByRange(n_buckets, *[F.col(c) for c in by], F.desc(score))
-        .withColumn("_sb", F.spark_partition_id())
-    )
+    per_score = per_score.withColumn("_sb", -F.floor(F.col(score) * F.lit(float(buckets))))
     bucket_tot = per_score.groupBy(*by, "_sb").agg(F.sum("_pos").alias("_bpos"), F.sum("_neg").alias("_bneg"))
     higher = Window.partitionBy(*by).orderBy("_sb").rowsBetween(Window.unboundedPreceding, -1)
     offsets = bucket_tot.select(

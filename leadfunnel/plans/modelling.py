@@ -22,6 +22,8 @@ from leadfunnel.operators import descriptive, matrix, scoring, validation
 
 ID_COLUMNS = ("month", "file_id", "sheet_row", "lead_id")
 FIT_THREADS = 8
+# Stage A models learn from about this many rows of a month at most; all rows are scored.
+MAX_FIT_ROWS = 500_000
 # Rows per partition of a persisted month matrix. Fits run many small jobs over it, so
 # a small month stays in one partition and a large one spreads over many.
 ROWS_PER_PARTITION = 100_000
@@ -33,11 +35,12 @@ ROWS_PER_FOLD_BUCKET = 50_000
 class ModelStage:
     """Lazily fitted models and scored tables of one :class:`~leadfunnel.plans.run.LeadRun`."""
 
-    def __init__(self, run, boosting_trees: int = 100, fit_threads: int = FIT_THREADS):
+    def __init__(self, run, boosting_trees: int = 100, fit_threads: int = FIT_THREADS, max_fit_rows: int = MAX_FIT_ROWS):
         self.run = run
         self.spec = run.spec
         self.boosting_trees = boosting_trees
         self.fit_threads = fit_threads
+        self.max_fit_rows = max_fit_rows
         self._designs: dict[str, matrix.DesignMatrix] = {}
         self._matrices: dict[str, DataFrame] = {}
 
@@ -58,7 +61,7 @@ class ModelStage:
 
     @property
     def fold_buckets(self) -> int:
-        """Hash buckets for fold dealing; fixed per dataset so every use deals the same folds."""
+        """Hash buckets for fold dealing; more keep each ranking window small, the folds stay the same."""
         total = sum(self.month_rows.values())
         return max(validation.FOLD_BUCKETS, -(-total // ROWS_PER_FOLD_BUCKET))
 
@@ -105,7 +108,11 @@ class ModelStage:
         def fit(month):
             def task():
                 m = self.matrix(month)
-                scaler, model = scoring.fit_quality_model(m)
+                try:
+                    scaler, model = scoring.fit_quality_model(m)
+                except scoring.OneClassLabelError:
+                    # Without both classes nothing tells the month's leads apart.
+                    return m.select(*ID_COLUMNS, F.lit(None).cast("double").alias("lead_quality_score")), []
                 names = self.design(month).feature_names
                 coef = [(month, n, float(c)) for n, c in zip(names, model.coefficients.toArray())]
                 return scoring.quality_scores(m, scaler, model).select(*self.QUALITY_COLUMNS), coef
@@ -140,6 +147,20 @@ class ModelStage:
 
     OOF_COLUMNS = ("month", "file_id", "sheet_row", "model", "label", "p")
 
+    def training_rows(self, month: str, fold: int | None = None) -> tuple[DataFrame, int]:
+        """Rows to fit on (those outside ``fold``) and about how many: at most ``max_fit_rows``.
+
+        Beyond the bound a hash of the row key picks an even sample. It limits only the rows a
+        model learns from; every lead is scored.
+        """
+        rows, count = self.matrix(month), self.month_rows[month]
+        if fold is not None:
+            rows, count = rows.filter(F.col("fold") != fold), count - count // self.spec.cv_folds
+        if count > self.max_fit_rows:
+            share = F.pmod(F.xxhash64(F.lit("fit"), "file_id", "sheet_row"), F.lit(1 << 20))
+            rows, count = rows.filter(share < int((1 << 20) * self.max_fit_rows / count)), self.max_fit_rows
+        return rows, count
+
     @cached_property
     def out_of_fold(self) -> DataFrame:
         """Each lead row's probability from each candidate fitted without its fold."""
@@ -150,8 +171,7 @@ class ModelStage:
         def fit(month, fold, name):
             def task():
                 m = self.matrix(month)
-                train = m.filter(F.col("fold") != fold)
-                n_train = train.count()
+                train, n_train = self.training_rows(month, fold)
                 est = scoring.candidate_estimator(name, n_train, self.spec, self.boosting_trees)
                 model = est.fit(train)
                 held = scoring.positive_probability(model.transform(m.filter(F.col("fold") == fold)))
@@ -194,7 +214,8 @@ class ModelStage:
             def task():
                 m = self.matrix(month)
                 name = chosen.get(month, scoring.CANDIDATES[0])
-                model = scoring.candidate_estimator(name, m.count(), self.spec, self.boosting_trees).fit(m)
+                train, n_train = self.training_rows(month)
+                model = scoring.candidate_estimator(name, n_train, self.spec, self.boosting_trees).fit(train)
                 rows = explain_model(month, name, model, self.design(month).feature_names)
                 return scoring.positive_probability(model.transform(m)).select(*ID_COLUMNS, "p"), rows
 

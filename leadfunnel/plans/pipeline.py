@@ -11,11 +11,13 @@ same folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadfunnel import paths
 from leadfunnel.plans import jobs
 from leadfunnel.plans.run import run_for, write_table
 
@@ -83,15 +85,24 @@ def analyze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(jobs, name)(spark, tables_dir) for name in RESULTS}
 
 
-def write_result_tables(results: dict[str, DataFrame], out_dir: str, threads: int = 8) -> None:
-    """Publish each result under ``out_dir/<name>``, replacing only the months it holds.
+def write_result_tables(results: dict[str, DataFrame], out_dir: str, threads: int = 8, months: Sequence[str] = ()) -> None:
+    """Publish each result under ``out_dir/<name>``, replacing only the months processed.
+
+    These are the months a result holds and those named in ``months``: a result that has no
+    rows for one of them any more loses the rows it had there.
 
     Tables are written from a small thread pool: most are small aggregates whose jobs
     are dominated by scheduling latency, so concurrent submission keeps the cluster busy.
     """
     def publish(item):
         name, df = item
-        write_table(df, os.path.join(out_dir, name), ("month",))
+        path = os.path.join(out_dir, name)
+        write_table(df, path, ("month",))
+        if months:
+            present = {row["month"] for row in df.select("month").distinct().collect()}
+            for month in set(months) - present:
+                if paths.exists(df.sparkSession, own := os.path.join(path, f"month={month}")):
+                    df.drop("month").limit(0).write.mode("overwrite").parquet(own)
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         list(pool.map(publish, results.items()))
@@ -113,7 +124,7 @@ def analyze_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run everything, publish into the run's work folder, return the manifest."""
     run = run_for(spark, tables_dir)
     out = run.path("analysis")
-    write_result_tables(analyze(spark, tables_dir), out)
+    write_result_tables(analyze(spark, tables_dir), out, months=run.months)
     run.release()
     return manifest(spark, out)
 
@@ -122,6 +133,6 @@ def write_result_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every result into the run's results folder, return the manifest."""
     run = run_for(spark, tables_dir)
     out = run.path("results")
-    write_result_tables(analyze(spark, tables_dir), out)
+    write_result_tables(analyze(spark, tables_dir), out, months=run.months)
     run.release()
     return manifest(spark, out)

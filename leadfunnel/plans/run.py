@@ -47,7 +47,8 @@ class LeadRun:
         self.spec = spec
         self.tables_dir = tables_dir
         self.tables = LeadTables(spark, tables_dir)
-        self.work_dir = work_dir or work_path(spark, "runs", dataset_fingerprint(spark, tables_dir, spec))
+        self.inputs = dataset_fingerprint(spark, tables_dir, spec)
+        self.work_dir = work_dir or work_path(spark, "runs", self.inputs)
 
     def path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
@@ -102,6 +103,11 @@ class LeadRun:
         df = cleaning.clean_values(self.kept_raw, self.spec).select(*cleaning.CLEAN_COLUMNS)
         return self.materialize(df, "clean_leads").select(*cleaning.CLEAN_COLUMNS)
 
+    @cached_property
+    def months(self) -> list[str]:
+        """Months of the landed sheets."""
+        return sorted(r["month"] for r in self.tables.sheet_files.select("month").distinct().collect() if r["month"])
+
     @property
     def leads(self) -> DataFrame:
         """Cleaned leads with every engineered column."""
@@ -138,11 +144,12 @@ def dataset_fingerprint(spark: SparkSession, tables_dir: str, spec: FunnelSpec)
 
 
 def run_for(spark: SparkSession, tables_dir: str, spec: FunnelSpec = DEFAULT_SPEC) -> LeadRun:
-    """The shared run for a dataset folder within this session (built once)."""
+    """The shared run for a dataset folder within this session, built anew when its files have changed."""
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), id(spec))
+    inputs = dataset_fingerprint(spark, tables_dir, spec)
     with _LOCK:
         run = _RUNS.get(key)
-        if run is None:
+        if run is None or run.inputs != inputs:
             run = _RUNS[key] = LeadRun(spark, tables_dir, spec)
         return run
 

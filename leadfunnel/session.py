@@ -9,8 +9,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension-like side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+# Largest estimated size of a dimension-like side that is sent to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app_name: str = "leadfunnel") -> SparkSession:
@@ -65,17 +65,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "leadfunnel", *parts)
 
 
-_SMALL: dict[tuple[str, int, int], bool] = {}
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only when the side is proven small; otherwise let Spark decide.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise let Spark shuffle.
-
-    The check counts at most ``max_rows + 1`` rows and is remembered per logical plan,
-    so repeated uses of the same side cost one small job.
+    The size is the optimizer's own upper estimate in bytes, so no job runs for it. Without
+    the hint, adaptive execution still broadcasts a side whose measured size allows it.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = _SMALL[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
