@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from leadfunnel.session import shared_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the folder all executors share and read it back.
 
@@ -18,9 +21,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark).rstrip('/')}/leadfunnel-llm/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    # Spark deletes shuffle files once the JVM has collected the plans that made them.
-    spark.sparkContext._jvm.System.gc()
+    # The table replaces the shuffles that made it, so their files go as soon as it is written.
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
