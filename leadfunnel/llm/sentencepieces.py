@@ -26,7 +26,7 @@ from leadfunnel.llm.common import read_documents
 from leadfunnel.llm.tokens import mix, span_hashes, text_bytes
 
 SPACE, NEWLINE = 0x20, 0x0A
-BATCH_BYTES = 12 << 20  # texts that share one lattice of their different segments
+BATCH_BYTES = 3 << 20  # texts that share one lattice of their different segments
 MAX_SEGMENT = 48  # bytes; longer runs without a space are cut between characters
 SHARED = -16.0  # a partial segmentation less likely than exp(SHARED) is taken to be drawn once at most
 FLATTEN = 0.4
