@@ -26,7 +26,7 @@ from leadfunnel.llm.common import read_documents
 from leadfunnel.llm.tokens import mix, span_hashes, text_bytes
 
 SPACE, NEWLINE = 0x20, 0x0A
-BATCH_BYTES = 3 << 20  # texts that share one lattice of their different segments
+BATCH_BYTES = 3 << 19  # texts that share one lattice of their different segments
 MAX_SEGMENT = 48  # bytes; longer runs without a space are cut between characters
 SHARED = -16.0  # a partial segmentation less likely than exp(SHARED) is taken to be drawn once at most
 FLATTEN = 0.4
@@ -129,7 +129,7 @@ class Lattice:
     def build(cls, data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattice:
         hashes, numbers, tops, longest = pieces.index
         n = len(data)
-        end = np.repeat(offsets[1:], np.diff(offsets))
+        end = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))
         up_data = data.astype(np.uint64) + np.uint64(0x2B992DDFA232)
         start, stop, ids = [], [], []
         at = np.flatnonzero((data & 0xC0) != 0x80)
@@ -142,18 +142,18 @@ class Lattice:
             hit = np.flatnonzero(tops[(values >> np.uint64(44)).astype(np.int64)])
             place = np.minimum(np.searchsorted(hashes, values[hit]), len(hashes) - 1)
             true = hashes[place] == values[hit]
-            start.append(at[hit[true]])
-            stop.append(at[hit[true]] + length)
+            start.append(at[hit[true]].astype(np.int32))  # half the memory of the largest arrays here
+            stop.append(start[-1] + np.int32(length))
             ids.append(numbers[place[true]])
-        start, stop, ids = (np.concatenate([*part, np.zeros(0, np.int64)]).astype(np.int64) for part in (start, stop, ids))
+        start, stop, ids = (np.concatenate([*part, np.zeros(0, np.int32)]) for part in (start, stop, ids))
         # Characters without a piece of their own are spelt in bytes.
         first = np.append(np.flatnonzero((data & 0xC0) != 0x80), n)
         whole = np.zeros(n + 1, bool)
         follow = np.zeros(n, np.int64)
         follow[first[:-1]] = first[1:]
         whole[start[follow[start] == stop]] = True
-        spelt = np.flatnonzero(np.repeat(~whole[first[:-1]], np.diff(first)))
-        start, stop, ids = np.concatenate([start, spelt]), np.concatenate([stop, spelt + 1]), np.concatenate([ids, pieces.single[data[spelt]]])
+        spelt = np.flatnonzero(np.repeat(~whole[first[:-1]], np.diff(first))).astype(np.int32)
+        start, stop, ids = np.concatenate([start, spelt]), np.concatenate([stop, spelt + np.int32(1)]), np.concatenate([ids, pieces.single[data[spelt]]])
         order = np.argsort(start[::-1], kind="stable")  # longer pieces first, they are the likelier ones
         start, stop, ids = start[::-1][order], stop[::-1][order], ids[::-1][order]
         # Total weight of all ways from each position to the end of its segment, last positions first.
