@@ -3,7 +3,9 @@
 Documents with equal shingle sets are one node. A set can only be similar to another if both
 hold a common shingle among their first few, in one global order that puts frequent shingles
 last. Nodes with the same size and the same first shingles form a group; groups that share
-such a shingle are compared, and their members are then verified exactly.
+such a shingle are compared. Members are first compared by the parities of their shingle
+counts in a few slots, which rule out most pairs without their texts; the rest are then
+verified exactly.
 
 A shingle shared by many groups is worked off in cells of bounded size, so no task ever holds
 all of them, and a cell returns a tree of links instead of all its pairs.
@@ -85,27 +87,63 @@ def needed(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     return -(-percent * size // 100)
 
 
+def slot_parities(own: np.ndarray) -> bytes:
+    """Whether each slot holds an odd number of the shingles; there are at least as many slots."""
+    width = max(64, 1 << (len(own) - 1).bit_length())
+    counts = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def folded(parities: int, width: int, to: int) -> int:
+    """The parities of the same shingles in fewer slots."""
+    while width > to:
+        width //= 2
+        parities = (parities >> width) ^ (parities & ((1 << width) - 1))
+    return parities
+
+
+def with_partner(sizes: list[int], parities: list[bytes], percent: int) -> list[bool]:
+    """Which of some sets, in order of size, can be similar to another one.
+
+    Where the parities of two sets differ, one of them has a shingle that the other lacks. So the
+    number of such slots bounds their similarity from above, and no similar pair is lost.
+    """
+    numbers, widths = [int.from_bytes(own, "little") for own in parities], [8 * len(own) for own in parities]
+    found = [False] * len(sizes)
+    for i, size in enumerate(sizes):
+        for j in range(i + 1, len(sizes)):
+            if 100 * size < percent * sizes[j]:
+                break
+            if found[i] and found[j]:
+                continue
+            differ = (numbers[i] ^ folded(numbers[j], widths[j], widths[i])).bit_count()
+            if 100 * (size + sizes[j] - differ) >= percent * (size + sizes[j] + differ):
+                found[i] = found[j] = True
+    return found
+
+
 def describe(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """Per row of docs: doc_id, set size, identity of the set, its first shingles."""
+    """Per row of docs: doc_id, set size, identity of the set, its first shingles and slot parities."""
     frequency = frequency_sketch(docs, length)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for slab in slabs(batch.column("text"), lower=True):
-                sizes, ids, first = [], [], []
+                sizes, ids, first, parities = [], [], [], []
                 for own in shingle_sets(slab, length):
                     sizes.append(len(own))
                     both = (mix(own + np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2))
                     ids.append(b"".join(int(x).to_bytes(8, "little") for x in both) if len(own) else None)
                     order = np.lexsort((own, frequency[slots(own)]))[: len(own) - needed(len(own), percent) + 1]
                     first.append(own[order].view(np.int64) if len(own) else None)
+                    parities.append(slot_parities(own) if len(own) else None)
                 own_rows = [batch.column(name).slice(slab.first, slab.size) for name in names[:2]]
-                yield pa.RecordBatch.from_arrays([*own_rows, pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(first, pa.list_(pa.int64()))], names)
+                yield pa.RecordBatch.from_arrays([*own_rows, pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(first, pa.list_(pa.int64())), pa.array(parities, pa.binary())], names)
 
-    names = ["doc_id", "text_key", "n_shingles", "set_id", "first"]
+    names = ["doc_id", "text_key", "n_shingles", "set_id", "first", "parities"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return keyed.mapInArrow(build, f"doc_id {kind}, text_key long, n_shingles long, set_id binary, first array<long>")
+    return keyed.mapInArrow(build, f"doc_id {kind}, text_key long, n_shingles long, set_id binary, first array<long>, parities binary")
 
 
 def candidate_cells(nodes: DataFrame) -> DataFrame:
@@ -143,6 +181,35 @@ def of_similar_size(cells: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return sized.filter(near[0] | near[1]).select("set_id", "cell")
 
 
+def of_similar_content(cells: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Cells without the members whose slot parities rule out all others of the cell."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, ids, sizes, parities = None, [], [], []
+
+        def finish() -> Iterator[tuple[bytes, int]]:
+            kept = [own for own, found in zip(ids, with_partner(sizes, parities, percent), strict=True) if found]
+            return zip(kept, [cell] * len(kept), strict=True)
+
+        for batch in batches:
+            out = []
+            for key, own, size, bits in zip(*(batch.column(name).to_pylist() for name in ("cell", "set_id", "n_shingles", "parities")), strict=True):
+                if key != cell:
+                    out += finish()
+                    cell, ids, sizes, parities = key, [], [], []
+                ids.append(own)
+                sizes.append(size)
+                parities.append(bits)
+            yield rows(out)
+        yield rows(list(finish()))
+
+    def rows(found: list[tuple[bytes, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([own for own, _ in found], pa.binary()), pa.array([cell for _, cell in found], pa.int64())], ["set_id", "cell"])
+
+    described = cells.join(nodes.select("set_id", "n_shingles", "parities"), "set_id")
+    return described.repartition("cell").sortWithinPartitions("cell", "n_shingles").mapInArrow(choose, "set_id binary, cell long")
+
+
 def texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """set_id and text of one document for each of the given nodes."""
     keyed = docs.select(row_key(F.col("doc_id"), F.xxhash64("text")).alias("row_key"), "text")
@@ -229,9 +296,10 @@ def components(docs: DataFrame, length: int, percent: int) -> DataFrame:
     """
     sets = staged(describe(docs, length, percent), "shingles")
     same = sets.filter("set_id is not null").groupBy("set_id")
-    nodes = same.agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.min("doc_id").alias("lowest_id"), F.first("first").alias("first"), F.first("n_shingles").alias("n_shingles"))
+    nodes = same.agg(F.min(F.struct("doc_id", "text_key")).alias("row"), F.min("doc_id").alias("lowest_id"), F.first("first").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("parities").alias("parities"))
     nodes = staged(nodes.withColumn("group", F.xxhash64("n_shingles", "first")), "nodes")
-    cells = staged(of_similar_size(candidate_cells(nodes), nodes, percent), "cells")
+    cells = of_similar_size(candidate_cells(nodes), nodes, percent)
+    cells = staged(of_similar_content(cells, nodes, percent), "cells")
     compared = nodes.join(cells.select("set_id").distinct(), "set_id", "left_semi")
     texts = staged(texts_of(docs, compared), "compared")
     linked = connected_components(links_between(cells, texts, length, percent))

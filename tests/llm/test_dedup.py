@@ -97,3 +97,18 @@ def test_many_near_copies_are_one_component(spark):
 @pytest.mark.parametrize("operator", [substring_dedup.remove_repeats, suffix_dedup.remove_repeats, ngram_join.link_documents, ngram_join.keep_first])
 def test_an_empty_table_stays_empty(empty, operator):
     assert operator(empty).count() == 0
+
+
+def test_slot_parities_keep_every_similar_pair():
+    random = np.random.default_rng(5)
+    base = random.integers(0, 2**63, 1500, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([base[:n], random.integers(0, 2**63, extra, dtype=np.uint64)])) for n in (1, 2, 60, 64, 65, 500, 520, 1023, 1025, 1400) for extra in (0, 1, 7, 90)]
+    sets.sort(key=len)
+    for percent in (80, 90):
+        found = ngram_join.with_partner([len(own) for own in sets], [ngram_join.slot_parities(own) for own in sets], percent)
+        for i, own in enumerate(sets):
+            shared = [len(np.intersect1d(own, other)) for other in sets]
+            similar = [100 * n >= percent * (len(own) + len(other) - n) for n, other in zip(shared, sets, strict=True)]
+            assert found[i] or sum(similar) == 1
+    apart = [random.integers(0, 2**63, 300, dtype=np.uint64) for _ in range(2)]
+    assert ngram_join.with_partner([300, 300], [ngram_join.slot_parities(own) for own in apart], 80) == [False, False]
