@@ -1,11 +1,12 @@
 """Sample segmentations of texts into SentencePiece pieces, and decode them again.
 
-A text is a chain of short segments (words with the space before them), each with a lattice of
-the pieces that fit. Distinct segmentations of the whole text are drawn without replacement by
-Gumbel top-k: partial segmentations wait in a queue, ordered by the highest perturbed log
-probability below them, and the best one is extended first, as in an A* search. Once a partial
-segmentation is so unlikely that no second draw could share it, the rest of its text is drawn
-at once. All draws are seeded by the row's key, so they can be repeated.
+A text is a chain of segments, cut only where no piece of the model can span the border (mostly
+words with the space before them), each with a lattice of the pieces that fit. Distinct
+segmentations of the whole text are drawn without replacement by Gumbel top-k: partial
+segmentations wait in a queue, ordered by the highest perturbed log probability below them, and
+the best one is extended first, as in an A* search. Once a partial segmentation is so unlikely
+that no second draw could share it, the rest of its text is drawn at once. All draws are seeded
+by the row's key, so they can be repeated.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from leadfunnel.llm.tokens import mix, span_hashes, text_bytes
 
 SPACE, NEWLINE = 0x20, 0x0A
 BATCH_BYTES = 3 << 19  # texts that share one lattice of their different segments
-MAX_SEGMENT = 48  # bytes; longer runs without a space are cut between characters
+LONG_SEGMENT = 48  # bytes; longer segments are searched for more borders that no piece spans
 SHARED = -16.0  # a partial segmentation less likely than exp(SHARED) is taken to be drawn once at most
 FLATTEN = 0.4
 MODEL_FILE = "piece_bpe_32k.model"
@@ -65,6 +66,14 @@ class Pieces:
         tops[(hashes >> np.uint64(44)).astype(np.int64)] = True
         return hashes[order], self.numbers[order], tops, int(np.diff(offsets).max())
 
+    @cached_property
+    def joined(self) -> np.ndarray:
+        """True for each two bytes that stand side by side in some piece."""
+        table = np.zeros((256, 256), bool)
+        for text in self.texts:
+            table[list(text[:-1]), list(text[1:])] = True
+        return table
+
     @cached_property
     def weights(self) -> np.ndarray:
         """Weight of each id: pieces learnt earlier are more frequent, about as 1 / rank.
@@ -98,21 +107,51 @@ def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return span_hashes(data.astype(np.uint64) + np.uint64(0x2B992DDFA232), starts, ends)
 
 
-def segment_edges(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where segments begin: at texts, spaces and newlines, after newlines, and in long runs."""
-    begins = (data == SPACE) | (data == NEWLINE)
-    begins[1:] |= data[:-1] == NEWLINE
-    begins[offsets[:-1]] = True
-    edges = np.append(np.flatnonzero(begins), len(data))
-    more = []
-    for i in np.flatnonzero(np.diff(edges) > MAX_SEGMENT):
-        at = edges[i]
-        while edges[i + 1] - at > MAX_SEGMENT:
-            at += MAX_SEGMENT
-            while data[at] & 0xC0 == 0x80:
-                at -= 1
-            more.append(at)
-    return np.sort(np.concatenate([edges, np.array(more, np.int64)]))
+def find_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and id of every piece found inside the given segments, shorter pieces first."""
+    hashes, numbers, tops, longest = pieces.index
+    end = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))
+    start, stop, ids = [], [], []
+    at = np.flatnonzero((data & 0xC0) != 0x80)
+    finder = SpanHasher(data.astype(np.uint64) + np.uint64(0x2B992DDFA232))
+    for length in range(1, longest + 1):
+        at = at[at + length <= end[at]]
+        if not len(at):
+            break
+        values = finder.hashes(at, length)
+        hit = np.flatnonzero(tops[(values >> np.uint64(44)).astype(np.int64)])
+        place = np.minimum(np.searchsorted(hashes, values[hit]), len(hashes) - 1)
+        true = hashes[place] == values[hit]
+        start.append(at[hit[true]].astype(np.int32))  # half the memory of the largest arrays here
+        stop.append(start[-1] + np.int32(length))
+        ids.append(numbers[place[true]])
+    start, stop, ids = (np.concatenate([*part, np.zeros(0, np.int32)]) for part in (start, stop, ids))
+    return start, stop, ids
+
+
+def segment_edges(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Where segments begin, and the end: at texts and at borders that no piece can span.
+
+    Borders are looked for at spaces and newlines, and between all characters of long segments.
+    """
+    near = (data == SPACE) | (data == NEWLINE)
+    near[1:] |= data[:-1] == NEWLINE
+    near[0] = False
+    at = np.flatnonzero(near)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[at[~pieces.joined[data[at - 1], data[at]]]] = True
+    begins[offsets] = True
+    edges = np.flatnonzero(begins)
+    size = np.diff(edges)
+    long = np.flatnonzero(size > LONG_SEGMENT)
+    if not len(long):
+        return edges
+    bounds = np.append(0, np.cumsum(size[long]))
+    place = np.arange(bounds[-1]) + np.repeat(edges[long] - bounds[:-1], size[long])
+    start, stop, _ = find_pieces(data[place], bounds, pieces)
+    spanning = np.cumsum(np.bincount(start + 1, minlength=len(place) + 1) - np.bincount(stop, minlength=len(place) + 1))[:-1]
+    begins[place[(spanning == 0) & ((data[place] & 0xC0) != 0x80)]] = True
+    return np.flatnonzero(begins)
 
 
 @dataclass
@@ -127,25 +166,9 @@ class Lattice:
 
     @classmethod
     def build(cls, data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattice:
-        hashes, numbers, tops, longest = pieces.index
         n = len(data)
         end = np.repeat(offsets[1:].astype(np.int32), np.diff(offsets))
-        up_data = data.astype(np.uint64) + np.uint64(0x2B992DDFA232)
-        start, stop, ids = [], [], []
-        at = np.flatnonzero((data & 0xC0) != 0x80)
-        finder = SpanHasher(up_data)
-        for length in range(1, min(longest, MAX_SEGMENT) + 1):
-            at = at[at + length <= end[at]]
-            if not len(at):
-                break
-            values = finder.hashes(at, length)
-            hit = np.flatnonzero(tops[(values >> np.uint64(44)).astype(np.int64)])
-            place = np.minimum(np.searchsorted(hashes, values[hit]), len(hashes) - 1)
-            true = hashes[place] == values[hit]
-            start.append(at[hit[true]].astype(np.int32))  # half the memory of the largest arrays here
-            stop.append(start[-1] + np.int32(length))
-            ids.append(numbers[place[true]])
-        start, stop, ids = (np.concatenate([*part, np.zeros(0, np.int32)]) for part in (start, stop, ids))
+        start, stop, ids = find_pieces(data, offsets, pieces)
         # Characters without a piece of their own are spelt in bytes.
         first = np.append(np.flatnonzero((data & 0xC0) != 0x80), n)
         whole = np.zeros(n + 1, bool)
@@ -157,18 +180,19 @@ class Lattice:
         order = np.argsort(start[::-1], kind="stable")  # longer pieces first, they are the likelier ones
         start, stop, ids = start[::-1][order], stop[::-1][order], ids[::-1][order]
         # Total weight of all ways from each position to the end of its segment, last positions first.
-        total = np.ones(n + 1)
+        # In logarithms, as segments can be long.
+        total = np.zeros(n + 1)
         last = stop == end[start]
         away = end[start] - start
-        weight = pieces.weights[ids]
+        weight = np.log(pieces.weights)[ids]
         by = np.argsort(away, kind="stable")
         cuts = np.searchsorted(away[by], np.arange(1, int(away.max(initial=0)) + 2))
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             own = by[a:b]
-            weight[own] *= np.where(last[own], 1.0, total[stop[own]])
+            weight[own] += np.where(last[own], 0.0, total[stop[own]])
             new = np.flatnonzero(np.diff(start[own], prepend=-1))
-            total[start[own[new]]] = np.add.reduceat(weight[own], new) if len(own) else 0
-        chance = weight / total[start]
+            total[start[own[new]]] = np.logaddexp.reduceat(weight[own], new) if len(own) else 0
+        chance = np.exp(weight - total[start])
         rows = np.searchsorted(start, np.arange(n + 1))
         sums = np.append(0, np.cumsum(chance))
         upto = start + (sums[1:] - sums[rows[start]])
@@ -336,7 +360,7 @@ def sample_texts(texts: pa.Array, keys: np.ndarray, pieces: Pieces, k: int) -> I
     """Row, sample number, log probability, log inclusion probability and ids of every draw."""
     data, offsets = text_bytes(texts)
     data, offsets = np.insert(data, offsets[:-1], SPACE), offsets + np.arange(len(offsets))
-    edges = segment_edges(data, offsets)
+    edges = segment_edges(data, offsets, pieces)
     hashes = piece_hashes(data, edges[:-1], edges[1:])
     _, one, kind = np.unique(hashes, return_index=True, return_inverse=True)
     size = np.diff(edges)[one]

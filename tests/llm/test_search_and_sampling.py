@@ -77,3 +77,29 @@ def test_draws_follow_the_probabilities_of_segmentations():
     for row, _, _, _, ids in drawn:
         pairs.setdefault(row, set()).add(tuple(ids.tolist()))
     assert all(len(own) == 2 for own in pairs.values())
+
+
+@needs_model
+def test_every_segmentation_of_the_whole_text_counts():
+    """Probabilities refer to all ways through a text, also in indented, long and unspaced runs."""
+    pieces = sentencepieces.Pieces.load(MODEL)
+    ids = dict(zip(pieces.texts, pieces.numbers.tolist(), strict=True))
+    texts = ["if a:\n        return  b\n\n    c", "x" * 43 + "other" * 30, "www.example.org/" + "some/long-path_" * 9, "статистика" * 8 + "漢字かな" * 9 + "😀", " " * 40, "-" * 3000]
+    for row, _, log_prob, _, own in sentencepieces.sample_texts(pa.array(texts), mix(np.arange(len(texts)).astype(np.uint64)), pieces, 2):
+        text = " " + texts[row]
+        total = [0.0] * (len(text) + 1)  # log weight of all ways from each character to the end
+        for i in reversed(range(len(text))):
+            ways = [math.log(pieces.weights[ids[part]]) + total[j] for j in range(i + 1, min(len(text), i + 25) + 1) if (part := text[i:j].encode()) in ids]
+            if text[i].encode() not in ids:
+                ways.append(sum(math.log(pieces.weights[pieces.single[byte]]) for byte in text[i].encode()) + total[i + 1])
+            total[i] = float(np.logaddexp.reduce(ways))
+        assert math.isclose(log_prob, np.log(pieces.weights[own]).sum() - total[0], abs_tol=1e-6)
+
+
+@needs_model
+def test_pieces_of_several_spaces_are_drawn():
+    pieces = sentencepieces.Pieces.load(MODEL)
+    wide = {int(i): text for i, text in zip(pieces.numbers, pieces.texts, strict=True) if text.startswith(b"  ")}
+    texts = [text.decode()[1:] for text in wide.values()] * 300
+    drawn = sentencepieces.sample_texts(pa.array(texts), mix(np.arange(len(texts)).astype(np.uint64)), pieces, 1)
+    assert wide and set(wide) <= {i for *_, ids in drawn for i in ids.tolist()}
