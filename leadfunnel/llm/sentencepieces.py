@@ -83,24 +83,23 @@ class Pieces:
         return (np.arange(self.size) + 10.0) ** -FLATTEN
 
     @cached_property
-    def table(self) -> tuple[np.ndarray, np.ndarray]:
-        """Bytes of all ids end to end, and where each begins."""
+    def table(self) -> pa.Array:
+        """The bytes of every id."""
         texts = [b""] * self.size
         for i, text in zip(self.numbers, self.texts, strict=True):
             texts[i] = text
         for byte, i in enumerate(self.single):
             texts[i] = bytes([byte])
-        return text_bytes(pa.array(texts, pa.binary()))
+        return pa.array(texts, pa.large_binary())
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Texts of lists of ids: their bytes without the space that stands before each text."""
-        data, offsets = self.table
-        own = ids.flatten().to_numpy()
-        size = np.diff(offsets)[own]
-        ends = np.append(0, np.cumsum(size))
-        joined = data[np.arange(ends[-1]) + np.repeat(offsets[own] - ends[:-1], size)]
-        cuts = ends[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))]
-        return pa.array([joined[a + 1 : b].tobytes().decode() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string())
+        data, offsets = text_bytes(self.table.take(ids.flatten()))
+        cuts = offsets[np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))]
+        some = np.diff(cuts) > 0
+        data = np.delete(data, cuts[:-1][some])
+        cuts = cuts - np.append(0, np.cumsum(some))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(cuts), pa.py_buffer(data)]).cast(pa.string())
 
 
 def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -436,6 +435,10 @@ def decode_tokens(tokens: DataFrame, model_path: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Two sampled segmentations of every document; the model defaults to the one in TOKENIZER_DIR."""
+    """Two sampled segmentations of every document, with the MD5 digest of the text they decode to.
+
+    The digest equals that of the document's own text. The model defaults to the one in TOKENIZER_DIR.
+    """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return sample_segmentations(read_documents(spark, tables_dir), path)
+    tokens = sample_segmentations(read_documents(spark, tables_dir), path)
+    return decode_tokens(tokens, path).withColumn("text_md5", F.md5("text")).drop("text")

@@ -1,5 +1,6 @@
 """Vector search, source mixing and SentencePiece sampling."""
 
+import hashlib
 import math
 import os
 from collections import Counter
@@ -64,6 +65,13 @@ def test_samples_differ_and_decode_exactly(corpus, empty, rows):
     assert sentencepieces.sample_segmentations(empty, MODEL).count() == 0
 
 
+@needs_model
+def test_documents_are_encoded_and_decoded(spark, corpus, rows, tmp_path):
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    got = sentencepieces.document_segmentations(spark, str(tmp_path), MODEL).collect()
+    assert {(row["doc_id"], row["text_md5"]) for row in got} == {(doc_id, hashlib.md5((text or "").encode()).hexdigest()) for doc_id, text in rows}
+
+
 @needs_model
 def test_draws_follow_the_probabilities_of_segmentations():
     pieces = sentencepieces.Pieces.load(MODEL)
