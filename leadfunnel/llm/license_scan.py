@@ -36,10 +36,23 @@ TEMPLATES = {
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
     "mpl": "this source code form is subject to the terms of the mozilla public license if a copy of the mpl was not distributed with this file you can obtain one at",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
-    "cc-by-sa": "this work is licensed under the creative commons attribution sharealike international license",
-    "cc-by-nc": "this work is licensed under the creative commons attribution noncommercial international license",
+    **dict.fromkeys(
+        ["cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd"],
+        "this work is licensed under the creative commons attribution international license",
+    ),
 }
 
+# Creative Commons notices differ only in the terms named after these words, in several spellings.
+# A text must name exactly the terms of a label to get it.
+TERMS_FOLLOW = "commons attribution"
+TERMS = {
+    **dict.fromkeys(["sharealike", "alike"], "sa"),
+    **dict.fromkeys(["noncommercial", "commercial"], "nc"),
+    **dict.fromkeys(["noderivatives", "noderivs", "derivatives", "derivative", "derivs"], "nd"),
+    **dict.fromkeys(["share", "non", "no", "works"], ""),
+}
+TEMPLATE_TERMS = {label: frozenset(label.split("-")[2:]) for label in TEMPLATES if label.startswith("cc-by")}
+
 
 def hash_words(words: list[str]) -> np.ndarray:
     """Word hashes as they appear in a slab."""
@@ -99,19 +112,21 @@ class ContainmentIndex:
     sets: list[np.ndarray]  # sorted ranks
     needed: list[int]
     half_block: int
+    terms: dict[str, frozenset[str]]  # what a text must name to match, for labels that have terms
 
     @classmethod
-    def build(cls, templates: dict[str, str], vocabulary: Vocabulary, ranks: np.ndarray, threshold: float) -> ContainmentIndex:
+    def build(cls, templates: dict[str, str], vocabulary: Vocabulary, ranks: np.ndarray, threshold: float, terms: dict[str, frozenset[str]]) -> ContainmentIndex:
         number = {word: i for i, word in enumerate(vocabulary.words)}
         sets = [np.unique(ranks[[number[word] for word in text.split()]]) for text in templates.values()]
         longest = max((len(text.split()) for text in templates.values()), default=1)
-        return cls(list(templates), vocabulary, ranks, sets, [ceil(threshold * len(s) - 1e-9) for s in sets], longest)
+        return cls(list(templates), vocabulary, ranks, sets, [ceil(threshold * len(s) - 1e-9) for s in sets], longest, terms)
 
     def matches(self, slab: Slab, hashes: np.ndarray) -> dict[int, dict[str, float]]:
         """Containment of each template found, by document of the slab."""
         place, word = self.vocabulary.find(hashes)
         rank, owner = self.ranks[word], np.searchsorted(slab.words, place, side="right") - 1
         part = (place - slab.words[owner]) // self.half_block
+        named = named_terms(slab, hashes) if self.terms else {}
         out: dict[int, dict[str, float]] = {}
         for label, own, needed in zip(self.labels, self.sets, self.needed, strict=True):
             prefix = own[: len(own) - needed + 1]
@@ -119,14 +134,17 @@ class ContainmentIndex:
             # A block is two neighbouring parts, so a word lies in the block of its part and of the one before.
             blocks = {(int(owner[i]), int(p)) for i in hits for p in (part[i], part[i] - 1) if p >= 0}
             for document, first in sorted(blocks):
-                low = np.searchsorted(place, slab.words[document] + first * self.half_block)
-                high = np.searchsorted(place, min(slab.words[document] + (first + 2) * self.half_block, slab.words[document + 1]))
+                begin = slab.words[document] + first * self.half_block
+                end = min(begin + 2 * self.half_block, slab.words[document + 1])
+                low, high = np.searchsorted(place, [begin, end])
                 if high - low < needed:
                     continue
                 block = np.unique(rank[low:high])
                 start = np.flatnonzero(np.isin(own, block))
                 if not len(start) or min(len(own) - start[0], len(block) - np.searchsorted(block, own[start[0]])) < needed or len(start) < needed:
                     continue
+                if label in self.terms and not any(begin <= at < end and terms == self.terms[label] for at, terms in named.items()):
+                    continue
                 best = out.setdefault(document, {})
                 best[label] = max(best.get(label, 0.0), len(start) / len(own))
         return out
@@ -140,17 +158,34 @@ def phrase_places(slab: Slab, hashes: np.ndarray, phrase: np.ndarray) -> np.ndar
     return start
 
 
+def named_terms(slab: Slab, hashes: np.ndarray) -> dict[int, frozenset[str]]:
+    """The terms of each Creative Commons notice, by its word position in the slab."""
+    lead = hash_words(TERMS_FOLLOW.split())
+    known = dict(zip(hash_words(list(TERMS)).tolist(), TERMS.values(), strict=True))
+    out = {}
+    for start in phrase_places(slab, hashes, lead).tolist():
+        at, end = start + len(lead), slab.words[np.searchsorted(slab.words, start, side="right")]
+        terms = set()
+        while at < end and int(hashes[at]) in known:
+            terms.add(known[int(hashes[at])])
+            at += 1
+        out[start] = frozenset(terms - {""})
+    return out
+
+
 def scan(docs: DataFrame, templates: dict[str, str] | None = None, phrases: dict[str, str] | None = None, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: the licence phrases and notices in its text.
 
     ``labels`` joins the labels of phrases and of templates of which a block of the text holds
-    at least ``threshold`` of the distinct words; ``score`` is 1 with a phrase, else the best
+    at least ``threshold`` of the distinct words (and, for the Creative Commons templates given
+    here, a notice with the same terms); ``score`` is 1 with a phrase, else the best
     containment found, else 0. Null and empty texts have no words, no places and empty labels.
     Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
+    terms = TEMPLATE_TERMS if templates is None else {}
     templates, phrases = TEMPLATES if templates is None else templates, PHRASES if phrases is None else phrases
     vocabulary = Vocabulary.of(templates)
-    index = ContainmentIndex.build(templates, vocabulary, word_ranks(docs, vocabulary), threshold)
+    index = ContainmentIndex.build(templates, vocabulary, word_ranks(docs, vocabulary), threshold, terms)
     searched = [(hash_words(phrase.split()), label) for phrase, label in phrases.items()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

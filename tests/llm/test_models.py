@@ -86,3 +86,13 @@ def test_licences_are_found(spark, empty):
     assert (got[1]["base_labels"], got[1]["labels"], got[1]["first_word"]) == ("", "bsd", None) and 0.8 <= got[1]["score"] < 1
     assert [got[i]["labels"] for i in (2, 3, 4, 5)] == ["", "", "", "apache"]
     assert license_scan.scan(empty).count() == 0
+
+
+def test_creative_commons_notices_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons {} International License."
+    names = {"Attribution 4.0": "cc-by", "Attribution-ShareAlike 4.0": "cc-by-sa", "Attribution-NonCommercial 4.0": "cc-by-nc", "Attribution-Non-Commercial-Share Alike 4.0": "cc-by-nc-sa"}
+    names |= {"Attribution-NoDerivatives 4.0": "cc-by-nd", "Attribution-NonCommercial-NoDerivs 4.0": "cc-by-nc-nd"}
+    texts = {notice.format(name): label for name, label in names.items()}
+    texts[" ".join([*texts][:2])] = "cc-by,cc-by-sa"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [row["labels"] for row in license_scan.scan(docs).orderBy("doc_id").collect()] == list(texts.values())
