@@ -42,9 +42,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample one segmentation of each document as training tokens."""
+    """Sample one segmentation of each row as training tokens.
+
+    Copies of a document are seeded by their place in the mixture, so each has a draw of its own.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], sentencepieces.MODEL_FILE)
-    return sentencepieces.sample_segmentations(docs, model, k=1)
+    return sentencepieces.sample_segmentations(docs, model, k=1, copy=F.monotonically_increasing_id())
 
 
 STAGES = [

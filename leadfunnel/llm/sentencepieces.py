@@ -19,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
@@ -390,14 +390,14 @@ def log_inclusion(log_prob: float, threshold: float) -> float:
     return 0.0 if gap > 4 else float(gap) if gap < -30 else math.log(-math.expm1(-math.exp(gap)))
 
 
-def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 31) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 31, copy: Column | None = None) -> DataFrame:
     """k different segmentations of every text, drawn without replacement.
 
     One row per document and draw: doc_id, sample (from 1), n_tokens, log_prob, log_inclusion
     (the log probability of being among the k drawn) and the model's piece ids in ``tokens``.
     Texts with fewer than k segmentations give all they have; a null or empty text has one, a
-    lone space. Draws are seeded by doc_id, so repeated rows repeat their draws. Other columns
-    are ignored; an empty table gives an empty result.
+    lone space. Draws are seeded by doc_id, so repeated rows repeat their draws, unless ``copy``
+    tells them apart. Other columns are ignored; an empty table gives an empty result.
     """
     pieces = Pieces.load(model_path)
 
@@ -419,7 +419,8 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
     schema = StructType([docs.schema["doc_id"]])
     for name, kind in zip(names[1:], [IntegerType(), IntegerType(), DoubleType(), DoubleType(), ArrayType(IntegerType())], strict=True):
         schema = schema.add(name, kind)
-    return docs.select("doc_id", "text", F.xxhash64(F.lit(seed), "doc_id").alias("key")).mapInArrow(sample, schema)
+    key = F.xxhash64(F.lit(seed), "doc_id", *([] if copy is None else [copy]))
+    return docs.select("doc_id", "text", key.alias("key")).mapInArrow(sample, schema)
 
 
 def decode_tokens(tokens: DataFrame, model_path: str) -> DataFrame:

@@ -17,3 +17,10 @@ def test_stages_keep_the_columns_of_documents(spark, corpus, tmp_path):
         if number < len(corpus_pipeline.STAGES) - 1:
             assert docs.columns == columns
     assert docs.count() > 0 and "tokens" in docs.columns
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="the stage needs a model folder")
+def test_copies_of_a_document_get_different_tokens(spark, texts):
+    docs = spark.createDataFrame([(1, texts[0])] * 12, "doc_id int, text string").repartition(3)
+    tokens = [tuple(row["tokens"]) for row in corpus_pipeline.encode_pieces(spark, docs, "").collect()]
+    assert len(tokens) == len(set(tokens)) == 12
