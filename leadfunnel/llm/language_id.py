@@ -6,18 +6,17 @@ its character n-grams of the longest order of which any was seen in training.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from leadfunnel.llm.common import hashed_share, id_remainder, read_documents
+from leadfunnel.llm.common import hashed_share, id_remainder, read_documents, staged
 from leadfunnel.llm.tokens import Slab, byte_class, slabs, span_hashes, text_bytes
 
 UNDETERMINED = "und"
@@ -37,15 +36,25 @@ class Table:
     logs: np.ndarray  # a row for each key, a column for each language
 
     @classmethod
-    def build(cls, counts: dict[str, np.ndarray], languages: int) -> Table:
-        if not counts:
-            return cls(np.zeros(0, np.uint64), np.zeros((0, languages)))
-        data, offsets = text_bytes(pa.array(list(counts), pa.string()))
+    def build(cls, strings: list[str], counts: np.ndarray) -> Table:
+        """From counts with a row for each string and a column for each language."""
+        if not len(strings):
+            return cls(np.zeros(0, np.uint64), counts)
+        data, offsets = text_bytes(pa.array(strings, pa.string()))
         keys = string_hashes(data, offsets[:-1], offsets[1:])
-        found = np.array(list(counts.values())) + 0.5
+        found = counts + 0.5
         order = np.argsort(keys)
         return cls(keys[order], np.log(found / found.sum(axis=0))[order])
 
+    @classmethod
+    def collect(cls, counts: DataFrame, languages: list[str]) -> Table:
+        """From rows of lang, a string and its count."""
+        lang, strings, count = (column.combine_chunks() for column in counts.toArrow().columns)
+        coded = strings.dictionary_encode()
+        table = np.zeros((len(coded.dictionary), len(languages)))
+        table[coded.indices.to_numpy(), pc.index_in(lang, pa.array(languages, lang.type)).to_numpy()] = count.to_numpy()
+        return cls.build(coded.dictionary, table)
+
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which hashes are known, and the rows of those that are."""
         if not len(self.keys):
@@ -116,28 +125,31 @@ def add_rows(out: np.ndarray, owner: np.ndarray, rows: np.ndarray) -> None:
 def train(docs: DataFrame, max_documents: int = 10_000, max_words: int = 100_000, seed: int = 5) -> LanguageModel:
     """Learn from a sample of about ``max_documents`` labelled rows, spread evenly over languages.
 
-    The model keeps the ``max_words`` most frequent (language, word) pairs and the n-grams of
-    these words. Rows without a language or text are passed over; without any labelled row the
-    model has no languages and predicts ``und``.
+    The model keeps the ``max_words`` most frequent words of each language, and the n-grams of
+    all words in the sample. Rows without a language or text are passed over; without any
+    labelled row the model has no languages and predicts ``und``.
     """
     labelled = docs.filter("lang is not null and text is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([], Table.build({}, 0), {n: Table.build({}, 0) for n in ORDERS})
+        nothing = Table.build([], np.zeros((0, 0)))
+        return LanguageModel([], nothing, dict.fromkeys(ORDERS, nothing))
     share = F.create_map(*[F.lit(x) for lang, size in sizes.items() for x in (lang, max_documents / len(sizes) / size)])
     sample = labelled.filter(hashed_share("doc_id", seed) < share[F.col("lang")])
     words = sample.select("lang", F.explode(F.split(F.lower("text"), NON_LETTERS)).alias("word")).filter("word != ''")
-    counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(max_words).toPandas()
+    counts = staged(words.groupBy("lang", "word").count(), "language-words")
     languages = sorted(sizes)
-    column = {lang: i for i, lang in enumerate(languages)}
-    known: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-    grams: dict[int, dict[str, np.ndarray]] = {n: defaultdict(lambda: np.zeros(len(languages))) for n in ORDERS}
-    for lang, word, count in counts.itertuples(index=False):
-        known[word][column[lang]] += count
-        for n in ORDERS:
-            for i in range(len(word) - n + 1):
-                grams[n][word[i : i + n]][column[lang]] += count
-    return LanguageModel(languages, Table.build(known, len(languages)), {n: Table.build(found, len(languages)) for n, found in grams.items()})
+    frequent = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    known = counts.withColumn("place", F.row_number().over(frequent)).filter(F.col("place") <= max_words).drop("place")
+    return LanguageModel(languages, Table.collect(known, languages), {n: Table.collect(count_grams(counts, n), languages) for n in ORDERS})
+
+
+def count_grams(counts: DataFrame, order: int) -> DataFrame:
+    """How often each run of ``order`` characters stands in the counted words, per language."""
+    starts = F.sequence(F.lit(1), F.length("word") - (order - 1))
+    grams = F.transform(starts, lambda i: F.substring("word", i, F.lit(order)))
+    long = counts.filter(F.length("word") >= order)
+    return long.select("lang", F.explode(grams).alias("gram"), "count").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:

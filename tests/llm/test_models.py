@@ -96,3 +96,10 @@ def test_creative_commons_notices_are_told_apart(spark):
     texts[" ".join([*texts][:2])] = "cc-by,cc-by-sa"
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     assert [row["labels"] for row in license_scan.scan(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_a_small_language_keeps_its_words(spark):
+    """Invented words; the larger language has more different words than the bound, and more often."""
+    rows = [(i, "bak dol gim pun kob lum " * 20, "aa") for i in range(40)] + [(100, "shery ryane", "bb")]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"), max_words=2)
+    assert len(model.words.keys) == 4 and len(model.grams[5].keys) == 2 and len(model.grams[3].keys) == 12
