@@ -18,18 +18,19 @@ from leadfunnel.llm.common import read_documents
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of the languages in STOP_WORD_LANGUAGES.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "was", "with", "a", "be", "at", "as", "it",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "im", "ein", "eine", "für",
     "le", "la", "les", "des", "et", "en", "un", "une", "du", "que", "qui", "dans", "pour", "de",
     "el", "los", "las", "y", "por", "con", "una", "se", "no", "es", "lo",
 )
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A document fails the rule when the measure lies outside [at_least, at_most]."""
+    """A document fails the rule when the measure lies outside [at_least, at_most]; null never fails."""
 
     name: str
     measure: Column
@@ -51,7 +52,7 @@ def default_rules() -> list[Rule]:
     return [
         Rule("mean_word_length", F.col("word_chars") / words, at_least=2, at_most=15),
         Rule("symbols_per_word", F.col("n_symbols") / words, at_most=0.1),
-        Rule("stop_word_share", F.col("n_stop_words") / words, at_least=0.02),
+        Rule("stop_word_share", F.when(F.col("has_stop_words"), F.col("n_stop_words") / words), at_least=0.02),
         Rule("repeated_line_share", F.col("n_dup_lines") / lines, at_most=0.5),
     ]
 
@@ -95,12 +96,25 @@ def repeated_window_words(words: Column, length: int = 3) -> Column:
     return bound(words, lambda own: bound(hashes(own), from_hashes))
 
 
+def in_listed_language(docs: DataFrame, text: Column) -> Column:
+    """Whether STOP_WORDS covers the language of a text.
+
+    Without a ``lang`` it counts as covered unless its script is another one: those take two
+    bytes or more for each letter, Latin letters mostly one.
+    """
+    latin = 2 * F.octet_length(text) < 3 * F.length(text) + 1
+    if "lang" not in docs.columns:
+        return latin
+    return F.coalesce(F.lower(F.substring_index(F.col("lang").cast("string"), "-", 1)).isin(*STOP_WORD_LANGUAGES), latin)
+
+
 def measures(docs: DataFrame) -> DataFrame:
     """doc_id and the counts that rules are built from; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
     split = docs.select(
         "doc_id",
         text.alias("text"),
+        in_listed_language(docs, text).alias("has_stop_words"),
         F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
     )
@@ -112,7 +126,8 @@ def measures(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_window_words(F.col("words")).alias("n_repeat_words"),
-        F.size(F.filter("words", lambda word: word.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
+        "has_stop_words",
     )
 
 
@@ -121,8 +136,9 @@ def judge(docs: DataFrame, rules: list[Rule] | None = None, min_words: int = 50,
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeat_percent`` % of their words in repeated three-word windows. Null and empty
-    texts have no words and fail. Repeated rows are judged one by one; other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
+    texts have no words and fail. A ``lang`` column, if there is one, tells where the stop-word
+    rule applies; other columns of ``docs`` are ignored. Repeated rows are judged one by one; an
+    empty table gives an empty result.
     """
     rules = default_rules() if rules is None else rules
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))

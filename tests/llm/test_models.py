@@ -103,3 +103,11 @@ def test_a_small_language_keeps_its_words(spark):
     rows = [(i, "bak dol gim pun kob lum " * 20, "aa") for i in range(40)] + [(100, "shery ryane", "bb")]
     model = language_id.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"), max_words=2)
     assert len(model.words.keys) == 4 and len(model.grams[5].keys) == 2 and len(model.grams[3].keys) == 12
+
+
+def test_stop_words_in_capitals_and_other_languages(spark):
+    latin = [f"W{chr(65 + i % 26)}{chr(65 + i // 26)}" for i in range(60)]
+    cyrillic = " ".join("слово" + chr(1072 + i % 30) + chr(1072 + i // 30) for i in range(60))
+    rows = [(0, " ".join(["THE", "OF", *latin]), "en"), (1, cyrillic, "ru"), (2, cyrillic, None), (3, " ".join(latin), "pl"), (4, " ".join(latin), "en"), (5, " ".join(latin), None)]
+    got = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, lang string")).orderBy("doc_id").collect()
+    assert [row["kept"] for row in got] == [True, True, True, True, False, False]
