@@ -15,6 +15,8 @@ from leadfunnel.operators import (
     digest,
     features,
     forecast,
+    headers,
+    history,
     interventions,
     marketing,
     matrix,
@@ -22,6 +24,7 @@ from leadfunnel.operators import (
     planning,
     scoring,
     snapshots,
+    trends,
 )
 from leadfunnel.plans.run import run_for
 
@@ -171,6 +174,24 @@ def snapshot_stage_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.snapshot_stage_moves(t.lead_rows, t.sheet_files)
 
 
+def lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each lead's stage, documents and RM over the landed snapshots, as validity intervals."""
+    t = run_for(spark, tables_dir).tables
+    return history.lead_history(t.lead_rows, t.sheet_files)
+
+
+def missing_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and found headers of every landed sheet; sheets with missing columns are logged as warnings."""
+    report = headers.missing_column_report(run_for(spark, tables_dir).tables.sheet_files)
+    headers.warn_of_missing_columns(report)
+    return report
+
+
+def conversion_drift_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sources, campaigns and RMs against their rate of the month before, flagged where it moved beyond chance."""
+    return trends.conversion_drift_alerts(registration_intervals(spark, tables_dir))
+
+
 # ---- model-backed jobs ---------------------------------------------------------
 
 
@@ -283,6 +304,11 @@ def rm_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return performance.rm_performance(run.models.scored_leads, run.spec)
 
 
+def rm_learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each RM's trend in efficiency over the loaded months, with bounds from the noise of single months."""
+    return trends.rm_learning_curve(run_for(spark, tables_dir).models.scored_leads)
+
+
 def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of RMs per performance verdict per month, zeros included."""
     return performance.verdict_counts(rm_performance(spark, tables_dir))

@@ -55,7 +55,8 @@ HEADER_MAP = {
     "Remarks": "remarks",
 }
 
-# Month-specific dial headers: "<Mon> Auto dials" and "<Mon> Manual Dials".
+# Month-specific dial headers follow the month's name: "Jul Auto dials", "Jul Manual Dials".
+DIAL_HEADERS = {"auto_dials": "Auto dials", "manual_dials": "Manual Dials"}
 DIAL_HEADER_PATTERNS = {
     "auto_dials": r"^[A-Z][a-z]{2} Auto dials$",
     "manual_dials": r"^[A-Z][a-z]{2} Manual Dials$",
