@@ -7,6 +7,7 @@ last return documents again; the last returns their tokens.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +18,60 @@ from leadfunnel.llm.common import read_documents, staged
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def beside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """Run a stage that keeps the columns of docs and adds some of its own.
+
+    Only the columns in ``used`` keep their names inside the stage, so no other one can clash
+    with what the stage adds. Afterwards all have their names and order again, and what was
+    added is gone.
+    """
+    names = [name if name in used else f"column_{i}" for i, name in enumerate(docs.columns)]
+    found = stage(docs.toDF(*names))
+    return found.select(*[F.col(inner).alias(name) for inner, name in zip(names, docs.columns, strict=True)])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language fits clearly."""
-    scored = language_id.identify(docs, language_id.train(docs))
-    clear = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return scored.filter(clear).select(*docs.columns)
+    """Drop documents without letters and those that no language fits clearly.
+
+    Extra columns stay as they are, whatever their names.
+    """
+
+    def stage(docs: DataFrame) -> DataFrame:
+        scored = language_id.identify(docs, language_id.train(docs))
+        return scored.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+
+    return beside(docs, stage, "doc_id", "text", "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return ngram_join.keep_first(docs)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Extra columns stay as they are, whatever their names.
+    """
+    return beside(docs, ngram_join.keep_first, "doc_id", "text")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that the remaining documents repeat."""
-    cut = suffix_dedup.remove_repeats(docs, carry=tuple(name for name in docs.columns if name != "text"), characters=True)
-    cut = cut.withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cut passages of 200 bytes or more that the remaining documents repeat.
+
+    All copies of such a passage go. ``n_chars`` is counted anew; extra columns stay as they
+    are, whatever their names.
+    """
+
+    def stage(docs: DataFrame) -> DataFrame:
+        cut = suffix_dedup.remove_repeats(docs, carry=tuple(name for name in docs.columns if name != "text"), characters=True)
+        cut = cut.withColumn("text", F.col("kept").cast("string"))
+        return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+    return beside(docs, stage, "doc_id", "text", "n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights, in one random order."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Bring the sources to their target weights, in one random order.
+
+    Extra columns stay as they are, whatever their names.
+    """
+    return beside(docs, mixing.mix_sources, "doc_id", "text", "source")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
