@@ -24,6 +24,7 @@ from leadfunnel.llm.packs import PACKED, buckets_for, dump, known, load, numbere
 from leadfunnel.llm.tokens import SLAB_BYTES, covered, mix, span_hashes, text_bytes
 
 PIECE = 32
+PASSAGE_BUCKETS = 8  # passage buckets for each bucket of hashes: a transform takes about 70 times its text
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -139,6 +140,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
         raise ValueError(f"length must be at least {2 * PIECE}")
     packs = pack_documents(docs.select(*dict.fromkeys([*carry, "text"])))
     buckets = buckets_for(packs)
+    passage_buckets = PASSAGE_BUCKETS * buckets
 
     def anchors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         found = np.concatenate([np.zeros(0, np.uint64), *[mix(anchor) for _, _, _, anchor, _, _ in document_runs(batch.column("text"), length)]])
@@ -163,8 +165,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                data, start, size, bucket, content, count, _, _, _ = passages(load(batch.column("content")[i]), length, buckets)
-                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=buckets))
+                data, start, size, bucket, content, count, _, _, _ = passages(load(batch.column("content")[i]), length, passage_buckets)
+                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=passage_buckets))
                 rows = []
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     text = np.concatenate([data[x : x + n] for x, n in zip(start[a:b], size[a:b], strict=True)])
@@ -188,9 +190,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
                 data, offsets = text_bytes(own.column("text"))
                 removed = np.zeros(len(data), bool)
                 if batch.column("found")[i].is_valid:
-                    _, _, size, bucket, _, _, passage, owner, first = passages(own, length, buckets)
+                    _, _, size, bucket, _, _, passage, owner, first = passages(own, length, passage_buckets)
                     strings = size - length + 1
-                    total = np.bincount(bucket, strings, buckets).astype(np.int64)
+                    total = np.bincount(bucket, strings, passage_buckets).astype(np.int64)
                     bits = {part["bucket"].as_py(): part["repeated"].as_buffer() for part in batch.column("found")[i].values}
                     repeated = np.concatenate([np.unpackbits(np.frombuffer(bits[b], np.uint8), count=total[b]) for b in np.flatnonzero(total)]).astype(bool)
                     place = (np.cumsum(strings) - strings)[passage]
