@@ -27,7 +27,7 @@ from leadfunnel.llm.common import read_documents
 from leadfunnel.llm.tokens import mix, span_hashes, text_bytes
 
 SPACE, NEWLINE = 0x20, 0x0A
-BATCH_BYTES = 3 << 19  # texts that share one lattice of their different segments
+BATCH_BYTES = 1 << 19  # texts that share one lattice of their different segments
 LONG_SEGMENT = 48  # bytes; longer segments are searched for more borders that no piece spans
 SHARED = -16.0  # a partial segmentation less likely than exp(SHARED) is taken to be drawn once at most
 FLATTEN = 0.4
@@ -390,14 +390,15 @@ def log_inclusion(log_prob: float, threshold: float) -> float:
     return 0.0 if gap > 4 else float(gap) if gap < -30 else math.log(-math.expm1(-math.exp(gap)))
 
 
-def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 31, copy: Column | None = None) -> DataFrame:
+def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int = 31, copy: Column | None = None, decoded: bool = False) -> DataFrame:
     """k different segmentations of every text, drawn without replacement.
 
     One row per document and draw: doc_id, sample (from 1), n_tokens, log_prob, log_inclusion
     (the log probability of being among the k drawn) and the model's piece ids in ``tokens``.
     Texts with fewer than k segmentations give all they have; a null or empty text has one, a
     lone space. Draws are seeded by doc_id, so repeated rows repeat their draws, unless ``copy``
-    tells them apart. Other columns are ignored; an empty table gives an empty result.
+    tells them apart. With ``decoded``, a ``text`` column holds what the tokens decode to. Other
+    columns are ignored; an empty table gives an empty result.
     """
     pieces = Pieces.load(model_path)
 
@@ -412,12 +413,13 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
                 lengths = np.array([len(own) for own in ids])
                 tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), pa.array(np.concatenate(ids)))
                 doc_ids = batch.column("doc_id").take(pa.array(np.array(rows) + low))
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(number, pa.int32()), pa.array(lengths, pa.int32()), pa.array(log_prob), pa.array(inclusion), tokens], names)
+                texts = [pieces.decode(tokens)] if decoded else []
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(number, pa.int32()), pa.array(lengths, pa.int32()), pa.array(log_prob), pa.array(inclusion), tokens, *texts], names)
                 low = high
 
-    names = ["doc_id", "sample", "n_tokens", "log_prob", "log_inclusion", "tokens"]
+    names = ["doc_id", "sample", "n_tokens", "log_prob", "log_inclusion", "tokens", *(["text"] if decoded else [])]
     schema = StructType([docs.schema["doc_id"]])
-    for name, kind in zip(names[1:], [IntegerType(), IntegerType(), DoubleType(), DoubleType(), ArrayType(IntegerType())], strict=True):
+    for name, kind in zip(names[1:], [IntegerType(), IntegerType(), DoubleType(), DoubleType(), ArrayType(IntegerType()), StringType()], strict=False):
         schema = schema.add(name, kind)
     key = F.xxhash64(F.lit(seed), "doc_id", *([] if copy is None else [copy]))
     return docs.select("doc_id", "text", key.alias("key")).mapInArrow(sample, schema)
@@ -441,5 +443,5 @@ def document_segmentations(spark: SparkSession, tables_dir: str, model_path: str
     The digest equals that of the document's own text. The model defaults to the one in TOKENIZER_DIR.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    tokens = sample_segmentations(read_documents(spark, tables_dir), path)
-    return decode_tokens(tokens, path).withColumn("text_md5", F.md5("text")).drop("text")
+    tokens = sample_segmentations(read_documents(spark, tables_dir), path, decoded=True)
+    return tokens.withColumn("text_md5", F.md5("text")).drop("text")
