@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from leadfunnel.llm.common import hashed_share, id_remainder, read_documents, staged
+from leadfunnel.llm.packs import parts
 from leadfunnel.llm.tokens import Slab, byte_class, slabs, span_hashes, text_bytes
 
 UNDETERMINED = "und"
@@ -165,9 +166,9 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
     schema = StructType([docs.schema[name] for name in keep]).add("lang_pred", StringType()).add("score", DoubleType())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = model.predict(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in keep], pa.array(names, pa.string()), pa.array(scores)], [*keep, "lang_pred", "score"])
+        for part in (part for batch in batches for part in parts(batch)):
+            names, scores = model.predict(part.column("text"))
+            yield pa.RecordBatch.from_arrays([*[part.column(name) for name in keep], pa.array(names, pa.string()), pa.array(scores)], [*keep, "lang_pred", "score"])
 
     return docs.mapInArrow(score, schema)
 
