@@ -110,6 +110,15 @@ def build_design(month_leads: DataFrame, levels: dict[str, list[str]], spec: Fun
     return DesignMatrix(model, names)
 
 
+def with_known_levels(leads: DataFrame, levels: dict[str, list[str]], spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
+    """Leads of another month for a design of these levels: a level it lacks sets no indicator.
+
+    It is replaced by the smallest level, which has none.
+    """
+    known = {c: own for c in spec.categorical_features if (own := levels.get(c))}
+    return leads.withColumns({c: F.when(F.col(c).isin(own), F.col(c)).otherwise(own[0]) for c, own in known.items()})
+
+
 def numeric_inputs(leads: DataFrame, spec: FunnelSpec = DEFAULT_SPEC) -> DataFrame:
     """Cast the numeric features to double for the assembler."""
     return leads.withColumns({c: F.col(c).cast("double") for c in spec.numeric_features})

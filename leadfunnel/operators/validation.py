@@ -100,6 +100,23 @@ def compare_models(scores: DataFrame, by: Sequence[str] = ("month",)) -> DataFra
     )
 
 
+def next_month_metrics(scores: DataFrame, stage_b: DataFrame) -> DataFrame:
+    """How models fitted on one month (train_month) did on another one, per month and model.
+
+    ``scores`` has a row per lead and model with label, registered and p, the chance to complete
+    all documents. ``predicted`` takes the train month's Stage B rate for those who do. The
+    ranking metrics are null where all labels of a month are equal.
+    """
+    metrics = ranking_metrics(scores).withColumn("avg_precision", F.when(F.col("roc_auc").isNotNull(), F.col("avg_precision")))
+    sums = scores.groupBy("month", "model", "train_month").agg(
+        F.count("*").alias("leads"), F.sum("p").alias("completing"), F.sum("registered").cast("bigint").alias("actual")
+    )
+    rates = stage_b.select(F.col("month").alias("train_month"), F.col("rate").alias("stage_b"))
+    found = sums.join(metrics, ["month", "model"]).join(rates, "train_month").withColumn("predicted", F.col("completing") * F.col("stage_b"))
+    error = F.abs(F.col("predicted") - F.col("actual")) / F.greatest(F.col("actual"), F.lit(1))
+    return found.select("month", "model", "train_month", "leads", "roc_auc", "avg_precision", "brier", "predicted", "actual", error.alias("rel_error"))
+
+
 def select_model(comparison: DataFrame, candidates: Sequence[str], margin: float = 0.02, by: Sequence[str] = ("month",)) -> DataFrame:
     """Keep the first candidate unless the best rounded AUC beats it by at least ``margin``.
 

@@ -3,6 +3,9 @@ session names (HDFS, object stores, or a local disk) and not only on the driver'
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +63,29 @@ def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         st = files.next()
         out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
     return sorted(out)
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none if it does not exist."""
+    fs, hpath = _resolve(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file that appears in one step; false if there is one already."""
+    aside = f"{path}.{unique()}.tmp"
+    write_text(spark, aside, text)
+    fs, hpath = _resolve(spark, path)
+    if not fs.exists(hpath) and fs.rename(_resolve(spark, aside)[1], hpath):
+        return True
+    fs.delete(_resolve(spark, aside)[1], False)
+    return False
+
+
+def unique() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+def partition_value(folder: str) -> str:
+    """The value in the name of a partition folder, as in ``month=Jun``."""
+    return unquote(folder.split("=", 1)[1])

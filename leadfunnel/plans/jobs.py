@@ -231,6 +231,11 @@ def model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_for(spark, tables_dir).models.selection
 
 
+def next_month_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each Stage A candidate fitted on one month and tested on the next, to see whether scores hold up."""
+    return run_for(spark, tables_dir).models.next_month
+
+
 def lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lead's registration probability (Stage A times Stage B) with its risk band."""
     return run_for(spark, tables_dir).models.lead_scores

@@ -13,14 +13,18 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadfunnel.operators import descriptive, matrix, scoring, validation
+from leadfunnel.spec import MONTHS
 
 ID_COLUMNS = ("month", "file_id", "sheet_row", "lead_id")
+# Carried along with the scores, so that whoever reads them needs no join with the leads.
+LEAD_COLUMNS = ("branch", "source", "rm_name", "registered", "completed_docs", "talk_time", "auto_dials", "manual_dials")
 FIT_THREADS = 8
 # Stage A models learn from about this many rows of a month at most; all rows are scored.
 MAX_FIT_ROWS = 500_000
@@ -78,7 +82,7 @@ class ModelStage:
         if month not in self._matrices:
             leads = self.month_leads(month).withColumn("label", F.col("completed_docs").cast("int"))
             folded = validation.stratified_folds(leads, "label", self.spec.cv_folds, self.spec.seed, buckets=self.fold_buckets)
-            m = self.design(month).transform(folded).select(*ID_COLUMNS, "label", "fold", "features")
+            m = self.design(month).transform(folded).select(*ID_COLUMNS, *LEAD_COLUMNS, "label", "fold", "features")
             parts = max(1, -(-self.month_rows.get(month, 0) // ROWS_PER_PARTITION))
             self._matrices[month] = m.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
         return self._matrices[month]
@@ -207,7 +211,7 @@ class ModelStage:
         scores, expl = self.run.stored("lead_scores"), self.run.stored("model_explanation")
         if scores is not None and expl is not None:
             cols = [f.split(" ")[0] for f in self.EXPLANATION_SCHEMA.split(", ")]
-            return scores.select(*self.SCORE_COLUMNS), expl.select(*cols)
+            return scores.select(*self.SCORE_COLUMNS, *LEAD_COLUMNS), expl.select(*cols)
         chosen = {r["month"]: r["chosen"] for r in self.selection.collect()}
 
         def fit(month):
@@ -217,7 +221,7 @@ class ModelStage:
                 train, n_train = self.training_rows(month)
                 model = scoring.candidate_estimator(name, n_train, self.spec, self.boosting_trees).fit(train)
                 rows = explain_model(month, name, model, self.design(month).feature_names)
-                return scoring.positive_probability(model.transform(m)).select(*ID_COLUMNS, "p"), rows
+                return scoring.positive_probability(model.transform(m)).select(*ID_COLUMNS, *LEAD_COLUMNS, "p"), rows
 
             return task
 
@@ -226,17 +230,44 @@ class ModelStage:
         scored = scoring.attach_stage_b(stage_a, self.stage_b, self.spec)
         expl = self.run.spark.createDataFrame([r for _, rows in results for r in rows], self.EXPLANATION_SCHEMA)
         expl = self.run.materialize(expl, "model_explanation")
-        return self.run.materialize(scored.select(*self.SCORE_COLUMNS), "lead_scores"), expl
+        return self.run.materialize(scored.select(*self.SCORE_COLUMNS, *LEAD_COLUMNS), "lead_scores"), expl
 
     @property
     def lead_scores(self) -> DataFrame:
         """Chosen Stage A model refitted on the whole month, times the Stage B rate."""
-        return self._final[0]
+        return self._final[0].select(*self.SCORE_COLUMNS)
 
     @property
     def scored_leads(self) -> DataFrame:
-        """Engineered leads with their scores (joined on the row key)."""
-        return self.run.leads.join(self.lead_scores.drop("lead_id"), ["month", "file_id", "sheet_row"])
+        """The scores with what is needed to sum them up by branch, source or RM."""
+        return self._final[0]
+
+    # ---- test on the next month ----------------------------------------------
+
+    NEXT_MONTH_SCHEMA = "month string, model string, train_month string, label int, registered int, p double"
+
+    @cached_property
+    def next_month(self) -> DataFrame:
+        """Metrics of every candidate, fitted on one month and tested on the next loaded one."""
+        columns = [field.split(" ")[0] for field in self.NEXT_MONTH_SCHEMA.split(", ")]
+        scores = self.run.stored("next_month_scores")
+        if scores is None:
+
+            def test(train, month, name):
+                def task():
+                    rows, count = self.training_rows(train)
+                    model = scoring.candidate_estimator(name, count, self.spec, self.boosting_trees).fit(rows)
+                    leads = matrix.with_known_levels(self.month_leads(month), self.vocab[train], self.spec)
+                    scored = scoring.positive_probability(model.transform(self.design(train).transform(leads)))
+                    return scored.withColumns({"model": F.lit(name), "train_month": F.lit(train), "label": F.col("completed_docs")}).select(*columns)
+
+                return task
+
+            order = sorted(self.months, key=lambda month: (MONTHS.index(month) if month in MONTHS else -1, month))
+            tasks = [test(train, month, name) for train, month in pairwise(order) for name in scoring.CANDIDATES]
+            none = self.run.spark.createDataFrame([], self.NEXT_MONTH_SCHEMA)
+            scores = self.run.materialize(_union(self._parallel(tasks) or [none]), "next_month_scores")
+        return validation.next_month_metrics(scores.select(*columns), self.stage_b)
 
     def explanation(self) -> DataFrame:
         """Odds ratios for a logistic winner, rules for a tree, importances for boosting."""

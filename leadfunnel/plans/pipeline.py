@@ -2,24 +2,21 @@
 
 :func:`analyze` builds every result as a DataFrame over one shared run (cleaned table
 written once, models fitted once, scored table written once). :func:`write_result_tables`
-publishes them into a folder, one Parquet table per result partitioned by month, with
-dynamic partition overwrite: months in this run replace their earlier results and
-other months are left alone. Writing is idempotent, so a rerun after a stop gives the
-same folder.
+publishes them into one stable folder, a table per result: months in this run replace their
+earlier results, other months are left alone, and all results change in one step at the end.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from leadfunnel import paths
 from leadfunnel.plans import jobs
-from leadfunnel.plans.run import run_for, write_table
+from leadfunnel.plans.run import run_for
+from leadfunnel.plans.store import PublishedTables
+from leadfunnel.session import work_path
 
 RESULTS = (
     "clean_leads",
@@ -85,54 +82,36 @@ def analyze(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: getattr(jobs, name)(spark, tables_dir) for name in RESULTS}
 
 
-def write_result_tables(results: dict[str, DataFrame], out_dir: str, threads: int = 8, months: Sequence[str] = ()) -> None:
-    """Publish each result under ``out_dir/<name>``, replacing only the months processed.
+def write_result_tables(results: dict[str, DataFrame], out_dir: str, threads: int = 8, months: Sequence[str] = (), file_format: str = "parquet") -> PublishedTables:
+    """Publish all results into ``out_dir`` in one step, replacing only the months processed.
 
-    These are the months a result holds and those named in ``months``: a result that has no
-    rows for one of them any more loses the rows it had there.
+    These are the months named, or else those that a result has rows for. A result without rows
+    for a named month loses the rows it had there. ``file_format`` may be csv.
 
     Tables are written from a small thread pool: most are small aggregates whose jobs
     are dominated by scheduling latency, so concurrent submission keeps the cluster busy.
     """
-    def publish(item):
-        name, df = item
-        path = os.path.join(out_dir, name)
-        write_table(df, path, ("month",))
-        if months:
-            present = {row["month"] for row in df.select("month").distinct().collect()}
-            for month in set(months) - present:
-                if paths.exists(df.sparkSession, own := os.path.join(path, f"month={month}")):
-                    df.drop("month").limit(0).write.mode("overwrite").parquet(own)
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        list(pool.map(publish, results.items()))
-
-
-def manifest(spark: SparkSession, out_dir: str, names=RESULTS) -> DataFrame:
-    """(table, month, rows) of published results, counted from the written tables."""
-    parts = [
-        spark.read.parquet(os.path.join(out_dir, n)).groupBy("month").agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(n))
-        for n in names
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("table", "month", "rows")
+    store = PublishedTables(next(iter(results.values())).sparkSession, out_dir, file_format)
+    store.publish(results, months or None, threads=threads)
+    return store
+
+
+def results_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder that keeps the results for a tables folder from run to run."""
+    return work_path(spark, name, hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
 def analyze_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run everything, publish into the run's work folder, return the manifest."""
+    """Run everything and publish it; the rows of each published table and month."""
     run = run_for(spark, tables_dir)
-    out = run.path("analysis")
-    write_result_tables(analyze(spark, tables_dir), out, months=run.months)
+    store = write_result_tables(analyze(spark, tables_dir), results_dir(spark, tables_dir, "analysis"), months=run.months)
     run.release()
-    return manifest(spark, out)
+    return store.counts()
 
 
 def write_result_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish every result into the run's results folder, return the manifest."""
+    """Publish every result into the folder kept for these tables; the rows of each table and month."""
     run = run_for(spark, tables_dir)
-    out = run.path("results")
-    write_result_tables(analyze(spark, tables_dir), out, months=run.months)
+    store = write_result_tables(analyze(spark, tables_dir), results_dir(spark, tables_dir, "results"), months=run.months)
     run.release()
-    return manifest(spark, out)
+    return store.counts()

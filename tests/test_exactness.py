@@ -13,6 +13,7 @@ from leadfunnel.operators.scoring import score_distribution
 from leadfunnel.operators.snapshots import late_snapshot_audit
 from leadfunnel.operators.validation import ranking_metrics, stratified_folds
 from leadfunnel.plans.pipeline import write_result_tables
+from leadfunnel.plans.store import PublishedTables
 from leadfunnel.sources.csv import read_lead_csv
 
 
@@ -85,5 +86,5 @@ def test_publication_clears_months_without_rows(spark, tmp_path):
     rows = spark.createDataFrame([("Jun", 1), ("Jul", 2), ("Aug", 3)], "month string, n int")
     write_result_tables({"bad_rows": rows}, str(tmp_path))
     write_result_tables({"bad_rows": rows.filter("month = 'Jul'")}, str(tmp_path), months=["Jun", "Jul"])
-    left = spark.read.parquet(str(tmp_path / "bad_rows")).collect()
+    left = PublishedTables(spark, str(tmp_path)).read("bad_rows").collect()
     assert sorted((row["month"], row["n"]) for row in left) == [("Aug", 3), ("Jul", 2)]

@@ -1,7 +1,7 @@
-import os
 import tempfile
 
 from leadfunnel.plans import pipeline
+from leadfunnel.plans.store import PublishedTables
 
 
 def _table(spark, rows):
@@ -13,13 +13,13 @@ def test_publish_replaces_only_the_months_present(spark):
     first = {"kpis": _table(spark, [("Jun", 1), ("Jun", 2), ("Jul", 3)]), "other": _table(spark, [("Jun", 9)])}
     pipeline.write_result_tables(first, out)
     pipeline.write_result_tables({"kpis": _table(spark, [("Jul", 30), ("Aug", 40)])}, out)
-    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "kpis")).select("month", "value").collect())
+    got = sorted(tuple(r) for r in PublishedTables(spark, out).read("kpis").collect())
     assert got == [("Aug", 40), ("Jul", 30), ("Jun", 1), ("Jun", 2)]
     # Rerunning the same publication changes nothing.
     pipeline.write_result_tables({"kpis": _table(spark, [("Jul", 30), ("Aug", 40)])}, out)
-    again = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "kpis")).select("month", "value").collect())
+    again = sorted(tuple(r) for r in PublishedTables(spark, out).read("kpis").collect())
     assert again == got
-    assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "other")).select("month", "value").collect()] == [("Jun", 9)]
+    assert [tuple(r) for r in PublishedTables(spark, out).read("other").collect()] == [("Jun", 9)]
 
 
 def test_whole_run_publishes_every_result(spark, small_dir):
