@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from leadfunnel.llm.common import hashed_share, id_remainder, read_documents, staged
+from leadfunnel.llm.common import gives_memory_back, hashed_share, id_remainder, read_documents, staged
 from leadfunnel.llm.packs import parts
 from leadfunnel.llm.tokens import Slab, byte_class, slabs, span_hashes, text_bytes
 
@@ -165,6 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
     keep = [name for name in keep or docs.columns if name not in ("lang_pred", "score")]
     schema = StructType([docs.schema[name] for name in keep]).add("lang_pred", StringType()).add("score", DoubleType())
 
+    @gives_memory_back
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in parts(batch)):
             names, scores = model.predict(part.column("text"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
-from leadfunnel.llm.common import read_documents
+from leadfunnel.llm.common import gives_memory_back, read_documents
 from leadfunnel.llm.tokens import mix, span_hashes, text_bytes
 
 SPACE, NEWLINE = 0x20, 0x0A
@@ -402,6 +402,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, seed: int
     """
     pieces = Pieces.load(model_path)
 
+    @gives_memory_back
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             _, offsets = text_bytes(batch.column("text"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadfunnel.llm.bwt import SEPARATOR, repeated_starts
-from leadfunnel.llm.common import read_documents, staged
+from leadfunnel.llm.common import gives_memory_back, read_documents, staged
 from leadfunnel.llm.packs import PACKED, buckets_for, dump, known, load, numbered, pack_documents, recurring
 from leadfunnel.llm.tokens import SLAB_BYTES, covered, mix, span_hashes, text_bytes
 
@@ -146,6 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
         found = np.concatenate([np.zeros(0, np.uint64), *[mix(anchor) for _, _, _, anchor, _, _ in document_runs(batch.column("text"), length)]])
         return found, np.ones(len(found), bool)
 
+    @gives_memory_back
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -162,6 +163,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
                 if halves:
                     yield pa.RecordBatch.from_arrays([pa.array([half for half, _ in halves], pa.binary()), pa.array([done for _, done in halves])], ["content", "done"])
 
+    @gives_memory_back
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -173,6 +175,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
                     rows.append((int(bucket[a]), batch.column("pack")[i].as_py(), pa.compress(text.tobytes(), "zstd", asbytes=True), size[a:b].tobytes(), content[a:b].tobytes(), count[a:b].tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), [pa.int64(), pa.int64(), *[pa.binary()] * 4], strict=True)], names)
 
+    @gives_memory_back
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, places = [], []
         for batch in batches:
@@ -183,6 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
         found = [np.packbits(part).tobytes() for part in repeated_in_bucket(rows, length)]
         yield pa.RecordBatch.from_arrays([pa.array([pack for pack, _ in places]), pa.array([bucket for _, bucket in places]), pa.array(found, pa.binary())], ["pack", "bucket", "repeated"])
 
+    @gives_memory_back
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
