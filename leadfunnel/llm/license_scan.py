@@ -34,8 +34,12 @@ TEMPLATES = {
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "apache": "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org licenses",
     "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "agpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation",
+    "lgpl": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
     "mpl": "this source code form is subject to the terms of the mozilla public license if a copy of the mpl was not distributed with this file you can obtain one at",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "zlib": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely",
     **dict.fromkeys(
         ["cc-by", "cc-by-sa", "cc-by-nc", "cc-by-nd", "cc-by-nc-sa", "cc-by-nc-nd"],
         "this work is licensed under the creative commons attribution international license",
@@ -51,6 +55,12 @@ TERMS = {
     **dict.fromkeys(["noderivatives", "noderivs", "derivatives", "derivative", "derivs"], "nd"),
     **dict.fromkeys(["share", "non", "no", "works"], ""),
 }
+# The GNU notices differ in the name of the licence alone; a block must hold one of these names.
+NAMES = {
+    "gpl": ["gnu general public license"],
+    "agpl": ["affero general public license"],
+    "lgpl": ["lesser general public license", "library general public license"],
+}
 TEMPLATE_TERMS = {label: frozenset(label.split("-")[2:]) for label in TEMPLATES if label.startswith("cc-by")}
 
 
@@ -113,13 +123,15 @@ class ContainmentIndex:
     needed: list[int]
     half_block: int
     terms: dict[str, frozenset[str]]  # what a text must name to match, for labels that have terms
+    names: dict[str, list[np.ndarray]]  # phrases of which a block must hold one, as word hashes
 
     @classmethod
-    def build(cls, templates: dict[str, str], vocabulary: Vocabulary, ranks: np.ndarray, threshold: float, terms: dict[str, frozenset[str]]) -> ContainmentIndex:
+    def build(cls, templates: dict[str, str], vocabulary: Vocabulary, ranks: np.ndarray, threshold: float, terms: dict[str, frozenset[str]], names: dict[str, list[str]]) -> ContainmentIndex:
         number = {word: i for i, word in enumerate(vocabulary.words)}
         sets = [np.unique(ranks[[number[word] for word in text.split()]]) for text in templates.values()]
         longest = max((len(text.split()) for text in templates.values()), default=1)
-        return cls(list(templates), vocabulary, ranks, sets, [ceil(threshold * len(s) - 1e-9) for s in sets], longest, terms)
+        hashed = {label: [hash_words(name.split()) for name in own] for label, own in names.items()}
+        return cls(list(templates), vocabulary, ranks, sets, [ceil(threshold * len(s) - 1e-9) for s in sets], longest, terms, hashed)
 
     def matches(self, slab: Slab, hashes: np.ndarray) -> dict[int, dict[str, float]]:
         """Containment of each template found, by document of the slab."""
@@ -127,6 +139,7 @@ class ContainmentIndex:
         rank, owner = self.ranks[word], np.searchsorted(slab.words, place, side="right") - 1
         part = (place - slab.words[owner]) // self.half_block
         named = named_terms(slab, hashes) if self.terms else {}
+        called = {label: np.concatenate([phrase_places(slab, hashes, name) for name in own]) for label, own in self.names.items()}
         out: dict[int, dict[str, float]] = {}
         for label, own, needed in zip(self.labels, self.sets, self.needed, strict=True):
             prefix = own[: len(own) - needed + 1]
@@ -145,6 +158,8 @@ class ContainmentIndex:
                     continue
                 if label in self.terms and not any(begin <= at < end and terms == self.terms[label] for at, terms in named.items()):
                     continue
+                if label in called and not ((called[label] >= begin) & (called[label] < end)).any():
+                    continue
                 best = out.setdefault(document, {})
                 best[label] = max(best.get(label, 0.0), len(start) / len(own))
         return out
@@ -178,14 +193,14 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None, phrases: dict
 
     ``labels`` joins the labels of phrases and of templates of which a block of the text holds
     at least ``threshold`` of the distinct words (and, for the Creative Commons templates given
-    here, a notice with the same terms); ``score`` is 1 with a phrase, else the best
+    here, a notice with the same terms; for the GNU ones, the name of the licence); ``score`` is 1 with a phrase, else the best
     containment found, else 0. Null and empty texts have no words, no places and empty labels.
     Other columns of ``docs`` are ignored; an empty table gives an empty result.
     """
-    terms = TEMPLATE_TERMS if templates is None else {}
+    terms, names_needed = (TEMPLATE_TERMS, NAMES) if templates is None else ({}, {})
     templates, phrases = TEMPLATES if templates is None else templates, PHRASES if phrases is None else phrases
     vocabulary = Vocabulary.of(templates)
-    index = ContainmentIndex.build(templates, vocabulary, word_ranks(docs, vocabulary), threshold, terms)
+    index = ContainmentIndex.build(templates, vocabulary, word_ranks(docs, vocabulary), threshold, terms, names_needed)
     searched = [(hash_words(phrase.split()), label) for phrase, label in phrases.items()]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,9 @@ then put in one global random order. Only built-in Spark expressions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadfunnel.llm.common import read_documents, staged
@@ -16,20 +18,28 @@ from leadfunnel.llm.common import read_documents, staged
 NO_SOURCE = ""
 
 
-def poisson_steps(rate: Column) -> Column:
-    """Cumulative Poisson probabilities P(X <= k), k = 0, 1, ..., until the rest is negligible.
+def log_poisson(k: Column, rate: Column) -> Column:
+    """Logarithm of P(X = k); beyond 20! the factorial follows Stirling's series."""
+    small = k * F.log(rate) - rate - F.log(F.factorial(F.least(k, F.lit(20)).cast("int")).cast("double"))
+    series = 1 / (12 * k) - 1 / (360 * F.pow(k, F.lit(3)))
+    return F.when(k <= 20, small).otherwise(k * F.log(rate / k) + (k - rate) - F.log(2 * math.pi * k) / 2 - series)
 
-    Terms are built in logarithms, so large rates do not underflow.
-    """
-    last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log"), F.exp(-rate).alias("sum"), F.array(F.exp(-rate)).alias("steps"))
 
-    def extend(state: Column, k: Column) -> Column:
-        log = state["log"] + F.log(rate) - F.log(k.cast("double"))
-        total = state["sum"] + F.exp(log)
-        return F.struct(log.alias("log"), total.alias("sum"), F.concat(state["steps"], F.array(total)).alias("steps"))
+def with_poisson_steps(rates: DataFrame) -> DataFrame:
+    """Add ``mix_low`` and ``mix_steps``: P(X <= k) for k = mix_low, mix_low + 1, ...
 
-    return F.when(rate > 0, F.aggregate(F.sequence(F.lit(1), last), start, extend, lambda state: state["steps"])).otherwise(F.array(F.lit(1.0)))
+    The steps reach twelve standard deviations to either side of the mean, beyond which the
+    probability is negligible, so their number grows with the root of the rate only. Sources
+    with rate 0 are left out: none of their documents is drawn.
+    """
+    spread = 12 * F.sqrt("mix_rate") + 20
+    low = F.greatest(F.floor(F.col("mix_rate") - spread), F.lit(0)).cast("long")
+    terms = rates.filter("mix_rate > 0").withColumn("mix_low", low)
+    terms = terms.withColumn("k", F.explode(F.sequence("mix_low", F.ceil(F.col("mix_rate") + spread).cast("long"))))
+    so_far = Window.partitionBy("mix_source").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    terms = terms.withColumn("step", F.sum(F.exp(log_poisson(F.col("k").cast("double"), F.col("mix_rate")))).over(so_far))
+    steps = F.sort_array(F.collect_list("step")).alias("mix_steps")  # they never fall
+    return terms.groupBy("mix_source", "mix_rate", "mix_low").agg(steps)
 
 
 def repetition_rates(docs: DataFrame, targets: DataFrame | None = None, flatten: float = 0.5, epochs: float = 1.0) -> DataFrame:
@@ -61,13 +71,15 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, flatten: floa
     An empty table gives an empty mixture.
     """
     # Written first, so that its size is known and Spark broadcasts it only while it is small.
-    rates = staged(repetition_rates(docs, targets, flatten, epochs), "mix-rates")
-    rates = rates.select("mix_source", F.col("rate").alias("mix_rate"), poisson_steps(F.col("rate")).alias("mix_steps"))
-    kept = docs.drop("mix_copy", "mix_rate", "mix_steps", "mix_source", "mix_chance", "mix_copies", "mix_order")
+    rates = repetition_rates(docs, targets, flatten, epochs).select("mix_source", F.col("rate").alias("mix_rate"))
+    rates = staged(with_poisson_steps(rates), "mix-rates")
+    kept = docs.drop("mix_copy", "mix_rate", "mix_low", "mix_steps", "mix_source", "mix_chance", "mix_copies", "mix_order")
     chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    drawn = kept.withColumn("mix_source", F.coalesce("source", F.lit(NO_SOURCE))).join(rates, "mix_source")
+    drawn = kept.withColumn("mix_source", F.coalesce("source", F.lit(NO_SOURCE))).join(rates, "mix_source", "left")
     copies = drawn.withColumn("mix_chance", chance)
-    copies = copies.withColumn("mix_copies", F.size(F.filter("mix_steps", lambda step: step <= F.col("mix_chance")))).filter("mix_copies > 0")
+    passed = F.size(F.filter("mix_steps", lambda step: step <= F.col("mix_chance")))
+    # Sources with rate 0 have no steps and get no copies.
+    copies = copies.withColumn("mix_copies", F.coalesce(F.col("mix_low") + passed, F.lit(0)).cast("int")).filter("mix_copies > 0")
     copies = copies.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "mix_copy", "text")
     columns = [*kept.columns, "mix_copy", "mix_rate"]

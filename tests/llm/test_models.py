@@ -98,6 +98,36 @@ def test_creative_commons_notices_are_told_apart(spark):
     assert [row["labels"] for row in license_scan.scan(docs).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_gnu_notices_are_told_apart(spark):
+    notice = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3"
+    kinds = [("program", "", "gpl"), ("program", "Affero ", "agpl"), ("library", "Lesser ", "lgpl"), ("library", "Library ", "lgpl"), ("program", "Lesser ", "lgpl")]
+    docs = spark.createDataFrame([(i, notice.format(thing, name)) for i, (thing, name, _) in enumerate(kinds)], "doc_id int, text string")
+    assert [row["labels"] for row in license_scan.scan(docs).orderBy("doc_id").collect()] == [label for *_, label in kinds]
+
+
+def test_notices_equal_a_search_through_all_blocks(spark):
+    """Notices with words left out, at the edge of the threshold, against every block of every text."""
+    rng = random.Random(8)
+    templates = {label: license_scan.TEMPLATES[label] for label in ("mit", "bsd", "isc", "zlib")}
+    texts = []
+    for _ in range(150):
+        notice = rng.choice([*templates.values()]).split()
+        left = [word for word in notice if rng.random() > 0.2]
+        texts.append(" ".join(words(rng, rng.randint(0, 80)) + left + words(rng, rng.randint(0, 80))))
+    half = max(len(text.split()) for text in templates.values())
+
+    def labels(text):
+        own, found = text.split(), set()
+        for begin in range(0, len(own), half):
+            block = set(own[begin : begin + 2 * half])
+            found |= {label for label, notice in templates.items() if len(block & set(notice.split())) >= 0.8 * len(set(notice.split())) - 1e-9}
+        return ",".join(sorted(found))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [row["labels"] for row in license_scan.scan(docs, templates, {}).orderBy("doc_id").collect()]
+    assert got == [labels(text) for text in texts] and len(set(got)) > 4
+
+
 def test_a_small_language_keeps_its_words(spark):
     """Invented words; the larger language has more different words than the bound, and more often."""
     rows = [(i, "bak dol gim pun kob lum " * 20, "aa") for i in range(40)] + [(100, "shery ryane", "bb")]

@@ -48,6 +48,25 @@ def test_mixture_meets_target_weights(spark):
     assert mixed.groupBy("doc_id").count().exceptAll(again.groupBy("doc_id").count()).count() == 0
 
 
+def test_draws_invert_the_poisson_distribution(spark):
+    """Small and very large mean rates against probabilities summed term by term."""
+    rates = [0.0, 0.01, 1.0, 7.5, 30.0, 900.0, 1_000_000.0]
+    table = spark.createDataFrame([(str(rate), rate) for rate in rates], "mix_source string, mix_rate double")
+    found = {row["mix_rate"]: row for row in mixing.with_poisson_steps(table).collect()}
+    assert set(found) == set(rates[1:])
+    for rate, row in found.items():
+        k = range(row["mix_low"], row["mix_low"] + len(row["mix_steps"]))
+        want = np.cumsum([math.exp(i * math.log(rate) - rate - math.lgamma(i + 1)) for i in k])
+        assert np.abs(want - row["mix_steps"]).max() < 1e-7 and abs(row["mix_steps"][-1] - 1) < 1e-7
+
+
+def test_a_tiny_source_fills_its_share(spark):
+    docs = spark.range(2_001).selectExpr("id as doc_id", "if(id = 0, 'x', repeat('y', 100)) as text", "if(id = 0, 'tiny', 'large') as source")
+    targets = spark.createDataFrame([("tiny", 1.0), ("large", 1.0)], "source string, weight double")
+    count = mixing.mix_sources(docs, targets).filter("source = 'tiny'").count()
+    assert abs(count - 100_000) < 6 * math.sqrt(100_000)
+
+
 def test_mixing_odd_rows(corpus, empty):
     mixed = mixing.mix_sources(corpus, epochs=3.0)
     assert set(mixed.columns) == {*corpus.columns, "mix_copy", "mix_rate"} and mixed.count() > 0
