@@ -22,10 +22,12 @@ from leadfunnel.operators import (
     matrix,
     performance,
     planning,
+    restatements,
     scoring,
     snapshots,
     trends,
 )
+from leadfunnel.plans import outreach
 from leadfunnel.plans.run import run_for
 
 
@@ -180,6 +182,27 @@ def lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.lead_history(t.lead_rows, t.sheet_files)
 
 
+def kpi_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every landed sheet changed its month's headline figures, to explain restated numbers."""
+    t = run_for(spark, tables_dir).tables
+    return restatements.kpi_restatements(t.lead_rows, t.sheet_files)
+
+
+def early_lead_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mid-month, each open lead's chance to register by month end, learned from the month before."""
+    return outreach.early_scores(run_for(spark, tables_dir)).select("month", "file_id", "sheet_row", "lead_id", "p", "outcome")
+
+
+def month_end_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the mid-month sheets, the registrations a month will end with, against its target."""
+    return outreach.month_end_outlook(run_for(spark, tables_dir))
+
+
+def connection_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much a call would raise each unreached lead's chance to complete its documents."""
+    return outreach.connection_uplift(run_for(spark, tables_dir))
+
+
 def missing_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected and found headers of every landed sheet; sheets with missing columns are logged as warnings."""
     report = headers.missing_column_report(run_for(spark, tables_dir).tables.sheet_files)

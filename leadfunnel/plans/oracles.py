@@ -7,7 +7,7 @@ landed tables registered under their names.
 
 from __future__ import annotations
 
-from leadfunnel.operators import cleaning, descriptive, features, forecast, headers, history, interventions, marketing, planning, snapshots, trends
+from leadfunnel.operators import cleaning, descriptive, features, forecast, headers, history, interventions, marketing, planning, restatements, snapshots, trends
 
 _PRELUDE = (
     "WITH clean_leads AS (" + cleaning.CLEAN_LEADS_SQL + "),\n"
@@ -57,6 +57,7 @@ def reference_sql() -> dict[str, str]:
     out["late_snapshot_audit"] = snapshots.LATE_SNAPSHOT_AUDIT_SQL
     out["snapshot_stage_moves"] = snapshots.SNAPSHOT_STAGE_MOVES_SQL
     out["lead_history"] = history.LEAD_HISTORY_SQL
+    out["kpi_restatements"] = restatements.KPI_RESTATEMENTS_SQL
     out["missing_column_report"] = headers.MISSING_COLUMN_REPORT_SQL
     intervals = ",\nregistration_intervals AS (" + descriptive.REGISTRATION_INTERVALS_SQL + ")\n"
     out["conversion_drift_alerts"] = _PRELUDE.rstrip() + intervals + trends.CONVERSION_DRIFT_ALERTS_SQL.replace("WITH months AS", ", months AS", 1)
