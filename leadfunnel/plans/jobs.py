@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leadfunnel.functions import round_half_even
 from leadfunnel.operators import bottlenecks as findings
 from leadfunnel.operators import (
+    assignment,
     cleaning,
     descriptive,
     digest,
@@ -435,6 +436,12 @@ def lead_scores_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.scores_by_segment(run_for(spark, tables_dir).models.scored_leads, "branch")
 
 
+def open_lead_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The active RM each open lead should go to for most expected registrations at balanced loads."""
+    run = run_for(spark, tables_dir)
+    return assignment.open_lead_assignment(run.models.scored_leads, run.tables.rm_roster)
+
+
 def calibration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored probabilities against actual registrations, with range and flag checks, per month."""
     return scoring.calibration_check(run_for(spark, tables_dir).models.scored_leads)

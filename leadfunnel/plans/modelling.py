@@ -24,7 +24,7 @@ from leadfunnel.spec import MONTHS
 
 ID_COLUMNS = ("month", "file_id", "sheet_row", "lead_id")
 # Carried along with the scores, so that whoever reads them needs no join with the leads.
-LEAD_COLUMNS = ("branch", "source", "rm_name", "registered", "completed_docs", "talk_time", "auto_dials", "manual_dials")
+LEAD_COLUMNS = ("branch", "source", "rm_name", "rm_code", "lead_stage", "registered", "completed_docs", "talk_time", "auto_dials", "manual_dials")
 FIT_THREADS = 8
 # Stage A models learn from about this many rows of a month at most; all rows are scored.
 MAX_FIT_ROWS = 500_000
