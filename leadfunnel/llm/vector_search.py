@@ -2,9 +2,10 @@
 
 One more coordinate gives all vectors the same length, so the largest inner product belongs to
 the smallest distance. Vectors are keyed by their nearest pivot and by the annulus around it
-that holds their distance. A query first looks at its own annulus; the score it reaches there
-bounds, by the triangle inequality, which annuli around which pivots can hold anything better,
-and only those are opened, nearest first.
+that holds their distance. A query sorts all annuli by the least distance, by the triangle
+inequality, that their vectors can have, and opens them in rounds, nearest first. The scores it
+has reached after a round bound which of the remaining annuli can hold anything better; where
+none can, the query stops.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import functions as F
 
 from leadfunnel.llm.common import hashed_share, staged
 
-BLOCK = 1024
-ROW_VECTORS = "pivot int, ring int, rows binary, ids binary, vectors binary"
+BLOCK = 1024  # vectors of an index row
+PACK = 512  # queries sent together
+PART_BLOCKS = 64  # index rows of an annulus joined under one key, about
+ROUND_GROWTH = 8  # each round looks at this many times the annuli of the one before
+ROW_VECTORS = "pivot int, ring int, near double, far double, rows binary, ids binary, vectors binary"
+FOUND = "row long, query_id long, vec_id long, score long"
 
 
 @dataclass
@@ -45,6 +50,25 @@ class Pivots:
         return np.column_stack([vectors, rest])
 
 
+@dataclass
+class Annuli:
+    """The filled annuli: pivot, smallest and largest distance to it, and parts, of each."""
+
+    pivot: np.ndarray
+    near: np.ndarray
+    far: np.ndarray
+    parts: np.ndarray
+
+    def lower_bounds(self, gaps: np.ndarray) -> np.ndarray:
+        """What any vector of each annulus (column) is at least away from each query (row).
+
+        ``gaps`` are the queries' distances to all pivots. The last bound holds since a vector is
+        no farther from its own pivot than from the query's nearest one.
+        """
+        own = gaps[:, self.pivot]
+        return np.maximum(np.maximum(own - self.far, self.near - own), (own - gaps.min(axis=1)[:, None]) / 2)
+
+
 def unpack(scalar: pa.Scalar, width: int = 0) -> np.ndarray:
     values = np.frombuffer(scalar.as_buffer(), np.float64 if width else np.int64)
     return values.reshape(-1, width) if width else values
@@ -88,20 +112,21 @@ def build_index(vectors: DataFrame, pivots: Pivots, width: int) -> DataFrame:
         for batch in batches:
             gaps = pivots.distances(matrix(batch.column("vector"), width))
             nearest = gaps.argmin(axis=1)
-            ring = np.searchsorted(pivots.edges, gaps[np.arange(len(gaps)), nearest], side="right")
-            yield pa.RecordBatch.from_arrays([pa.array(nearest, pa.int32()), pa.array(ring, pa.int32()), *batch.columns], ["pivot", "ring", *batch.schema.names])
+            gap = gaps[np.arange(len(gaps)), nearest]
+            ring = np.searchsorted(pivots.edges, gap, side="right")
+            yield pa.RecordBatch.from_arrays([pa.array(nearest, pa.int32()), pa.array(ring, pa.int32()), pa.array(gap), *batch.columns], ["pivot", "ring", "gap", *batch.schema.names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pivot, ring, row, vec_id = (batch.column(name).to_numpy() for name in ("pivot", "ring", "row", "vec_id"))
+            pivot, ring, gap, row, vec_id = (batch.column(name).to_numpy() for name in ("pivot", "ring", "gap", "row", "vec_id"))
             values = matrix(batch.column("vector"), width)
             change = np.flatnonzero((np.diff(pivot) != 0) | (np.diff(ring) != 0)) + 1
             bounds = np.unique(np.concatenate([[0], change, np.arange(0, len(row), BLOCK), [len(row)]]))
-            parts = [(int(pivot[a]), int(ring[a]), row[a:b].tobytes(), vec_id[a:b].tobytes(), values[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*parts, strict=True), kinds, strict=True)], ["pivot", "ring", "rows", "ids", "vectors"])
+            parts = [(int(pivot[a]), int(ring[a]), gap[a:b].min(), gap[a:b].max(), row[a:b].tobytes(), vec_id[a:b].tobytes(), values[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            kinds = [pa.int32(), pa.int32(), pa.float64(), pa.float64(), *[pa.binary()] * 3]
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*parts, strict=True), kinds, strict=True)], ["pivot", "ring", "near", "far", "rows", "ids", "vectors"])
 
-    keyed = vectors.mapInArrow(key, "pivot int, ring int, row long, vec_id long, vector array<double>")
+    keyed = vectors.mapInArrow(key, "pivot int, ring int, gap double, row long, vec_id long, vector array<double>")
     return keyed.repartitionByRange("pivot", "ring", "row").sortWithinPartitions("pivot", "ring", "row").mapInArrow(cut, ROW_VECTORS)
 
 
@@ -115,32 +140,62 @@ def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return near[np.lexsort((ids[near], -scores[near]))][:k]
 
 
-def requests(index: DataFrame, pivots: Pivots, filled: dict[tuple[int, int], int], width: int, k: int, every: int) -> DataFrame:
-    """For each annulus that may improve on a query's own block: the queries that open it."""
-    keys = np.array(sorted(filled), np.int64).reshape(-1, 2)
-    edges = np.concatenate([[0.0], pivots.edges, [np.inf]])
+def find_annuli(index: DataFrame) -> tuple[Annuli, DataFrame]:
+    """What each filled annulus holds, and the index with ``annulus`` and ``part`` to join on.
+
+    An annulus with many blocks is dealt into parts, so none becomes the work of one task.
+    """
+    filled = index.groupBy("pivot", "ring").agg(F.min("near"), F.max("far"), F.count(F.lit(1))).orderBy("pivot", "ring").collect()
+    pivot, ring, near, far, blocks = (np.array(x) for x in zip(*filled, strict=True))
+    annuli = Annuli(pivot, near, far, -(-blocks // PART_BLOCKS))
+    rows = [(int(i), int(j), at, int(parts)) for at, (i, j, parts) in enumerate(zip(pivot, ring, annuli.parts, strict=True))]
+    numbers = index.sparkSession.createDataFrame(rows, "pivot int, ring int, annulus int, parts int")
+    keyed = index.join(F.broadcast(numbers), ["pivot", "ring"])  # at most pivots x rings rows
+    return annuli, keyed.select("annulus", F.pmod(F.xxhash64("rows"), "parts").cast("int").alias("part"), "rows", "ids", "vectors")
+
+
+def sort_annuli(queries: DataFrame, pivots: Pivots, annuli: Annuli, width: int) -> DataFrame:
+    """Add to each query the numbers of all annuli, nearest first, as ``nearest``."""
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PACK):
+                part = batch.slice(start, PACK)
+                bounds = annuli.lower_bounds(pivots.query_distances(matrix(part.column("vector"), width)))
+                orders = [row.tobytes() for row in np.argsort(bounds, axis=1, kind="stable").astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(orders, pa.binary())], [*part.schema.names, "nearest"])
+
+    return queries.mapInArrow(sort, "row long, vec_id long, vector array<double>, nearest binary")
+
+
+def requests(queries: DataFrame, pivots: Pivots, annuli: Annuli, width: int, opened: int, until: int) -> DataFrame:
+    """The queries that open each annulus in this round.
+
+    A query's annuli from place ``opened`` to ``until`` are looked at, and only those opened that
+    may hold a score of at least its ``floor``, the lowest of its best k so far.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(len(batch)):
-                rows, ids = unpack(batch.column("rows")[i]), unpack(batch.column("ids")[i])
-                asking = np.flatnonzero(ids % every == 0)
-                if not len(asking):
-                    continue
-                vectors = unpack(batch.column("vectors")[i], width)
-                own = vectors[asking]
-                scores = own @ vectors.T
-                scores[np.arange(len(asking)), asking] = -np.inf
-                floor = np.partition(scores, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(asking), -np.inf)
+            for start in range(0, len(batch), PACK):
+                part = batch.slice(start, PACK)
+                own, floor = matrix(part.column("vector"), width), part.column("floor").to_numpy()
                 # |q - v|^2 = |q|^2 + norm - 2 q.v, so a score of at least floor means a distance of at most reach.
-                reach = np.sqrt(np.maximum(0.0, (own**2).sum(axis=1) + pivots.norm - 2 * floor)) * (1 + 1e-9) + 1e-6
-                gaps = pivots.query_distances(own)[:, keys[:, 0]]
-                opens = (gaps - reach[:, None] <= edges[keys[:, 1] + 1]) & (gaps + reach[:, None] >= edges[keys[:, 1]])
-                found = [(int(pivot), int(ring), rows[asking[hit]].tobytes(), ids[asking[hit]].tobytes(), own[hit].tobytes(), floor[hit].tobytes()) for (pivot, ring), hit in zip(keys, opens.T, strict=True) if hit.any()]
-                kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*found, strict=True), kinds, strict=True)], ["pivot", "ring", "q_rows", "q_ids", "q_vectors", "floors"])
-
-    return index.mapInArrow(ask, "pivot int, ring int, q_rows binary, q_ids binary, q_vectors binary, floors binary")
+                reach = np.sqrt(np.maximum(0.0, (own**2).sum(axis=1) + pivots.norm - 2 * floor))
+                reach = reach * (1 + 1e-9) + 1e-6 * (1 + np.sqrt(pivots.norm))
+                bounds = annuli.lower_bounds(pivots.query_distances(own))
+                due = np.stack([np.frombuffer(order, np.int32)[opened:until] for order in part.column("nearest").to_pylist()])
+                opens = np.zeros(bounds.shape, bool)
+                np.put_along_axis(opens, due.astype(np.int64), True, axis=1)
+                opens &= bounds <= reach[:, None]
+                rows, ids = part.column("row").to_numpy(), part.column("vec_id").to_numpy()
+                for at in np.flatnonzero(opens.any(axis=0)):
+                    hit, parts = opens[:, at], int(annuli.parts[at])
+                    packed = [values[hit].tobytes() for values in (rows, ids, own, floor)]
+                    columns = [pa.array([int(at)] * parts, pa.int32()), pa.array(range(parts), pa.int32()), *[pa.array([x] * parts, pa.binary()) for x in packed]]
+                    yield pa.RecordBatch.from_arrays(columns, ["annulus", "part", "q_rows", "q_ids", "q_vectors", "floors"])
+
+    return queries.mapInArrow(ask, "annulus int, part int, q_rows binary, q_ids binary, q_vectors binary, floors binary")
 
 
 def answers(pairs: DataFrame, width: int, k: int) -> DataFrame:
@@ -160,7 +215,7 @@ def answers(pairs: DataFrame, width: int, k: int) -> DataFrame:
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["row", "query_id", "vec_id", "score"])
 
-    return pairs.mapInArrow(score, "row long, query_id long, vec_id long, score long")
+    return pairs.mapInArrow(score, FOUND)
 
 
 def nearest_by_product(table: DataFrame, k: int = 5, every: int = 50, scale: float = 256.0, rings: int = 8, seed: int = 23) -> DataFrame:
@@ -180,12 +235,20 @@ def nearest_by_product(table: DataFrame, k: int = 5, every: int = 50, scale: flo
         return table.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     pivots = choose_pivots(vectors, int(np.clip(count // 2000, 4, 256)), width, norm, rings, seed)
     index = staged(build_index(vectors, pivots, width), "pivot-index")
-    filled = {(row["pivot"], row["ring"]): row["count"] for row in index.groupBy("pivot", "ring").count().collect()}
-    asked = requests(index, pivots, filled, width, k, every)
-    found = answers(asked.join(index, ["pivot", "ring"]), width, k)
+    annuli, index = find_annuli(index)
+    queries = staged(sort_annuli(vectors.filter(F.col("vec_id") % every == 0), pivots, annuli, width), "queries")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = table.sparkSession.createDataFrame([], FOUND)
+    opened, step = 0, 1
+    while opened < len(annuli.pivot):
+        until = min(opened + step, len(annuli.pivot))
+        floors = found.groupBy("row").agg(F.when(F.count(F.lit(1)) == k, F.min("score")).cast("double").alias("floor"))
+        due = queries.join(floors, "row", "left").fillna(-np.inf, ["floor"])
+        asked = requests(due, pivots, annuli, width, opened, until)
+        better = found.unionByName(answers(asked.join(index, ["annulus", "part"]), width, k))
+        found = staged(better.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).drop("rank"), "found")
+        opened, step = until, step * ROUND_GROWTH
+    return found.withColumn("rank", F.row_number().over(order)).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

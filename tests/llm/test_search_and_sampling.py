@@ -31,6 +31,27 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark):
     assert sorted(map(tuple, vector_search.nearest_by_product(table).collect())) == sorted(want)
 
 
+def test_no_vector_is_nearer_than_its_annulus_allows():
+    """Bounds of clustered vectors against all distances; most annuli are ruled out."""
+    random = np.random.default_rng(9)
+    centres = random.integers(-200, 200, (12, 6))
+    vectors = np.repeat(centres, 50, axis=0) + random.integers(-9, 9, (600, 6)).astype(float)
+    norm = (vectors**2).sum(axis=1).max()
+    pivots = vector_search.Pivots(np.zeros((0, 7)), np.zeros(0), norm)
+    pivots.points = pivots.lengthen(vectors[::50])
+    gaps = pivots.distances(vectors)
+    nearest, near = gaps.argmin(axis=1), gaps.min(axis=1)
+    key = 2 * nearest + (near > np.median(near))
+    filled = np.unique(key)
+    annuli = vector_search.Annuli(filled // 2, np.array([near[key == i].min() for i in filled]), np.array([near[key == i].max() for i in filled]), np.ones(len(filled), int))
+    bounds = annuli.lower_bounds(pivots.query_distances(vectors))
+    exact = np.sqrt((vectors**2).sum(axis=1)[:, None] + norm - 2 * vectors @ vectors.T)
+    least = np.stack([exact[:, key == i].min(axis=1) for i in filled], axis=1)
+    assert (bounds <= least + 1e-3).all()
+    reach = np.sort(exact, axis=1)[:, 5]
+    assert (bounds <= reach[:, None]).mean() < 0.75
+
+
 def test_search_of_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id int, embedding array<float>")
     assert [tuple(row) for row in vector_search.nearest_by_product(table).collect()] == [(0, 1, 1, 256 * 128)]
