@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from leadfunnel.operators import boosting
@@ -49,3 +50,17 @@ def test_a_level_of_trees_is_one_job_for_all_models(spark, rows):
     boosting.fit_boosted_trees(rows, folds=2, trees=10)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(tracker.getJobIdsForGroup(group)) < 45
+
+
+def test_single_trees_of_all_folds_take_one_job_a_level_and_agree_with_single_fits(spark, rows):
+    tracker, group = spark.sparkContext.statusTracker(), "share-trees"
+    spark.sparkContext.setJobGroup(group, "")
+    models = boosting.fit_share_trees(rows, folds=2)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(tracker.getJobIdsForGroup(group)) < 15
+    got = {r["sheet_row"]: r["p"] for r in rows.select("sheet_row", boosting.boosted_probability(models, F.col("month"), F.col("fold")).alias("p")).collect()}
+    for month, fold in models:
+        own = rows.filter(F.col("month") == month)
+        single = DecisionTreeRegressor(labelCol="label", maxDepth=4, minInstancesPerNode=50, maxBins=64, seed=1).fit(own.filter(F.col("fold") != fold))
+        held = single.transform(own.filter(F.col("fold") == fold)).select("sheet_row", "prediction").collect()
+        assert sum(abs(got[r["sheet_row"]] - r["prediction"]) for r in held) / len(held) < 0.01
