@@ -64,3 +64,19 @@ def test_single_trees_of_all_folds_take_one_job_a_level_and_agree_with_single_fi
         single = DecisionTreeRegressor(labelCol="label", maxDepth=4, minInstancesPerNode=50, maxBins=64, seed=1).fit(own.filter(F.col("fold") != fold))
         held = single.transform(own.filter(F.col("fold") == fold)).select("sheet_row", "prediction").collect()
         assert sum(abs(got[r["sheet_row"]] - r["prediction"]) for r in held) / len(held) < 0.01
+
+
+def test_growing_a_level_needs_no_shuffle(spark, rows):
+    tracker, group = spark.sparkContext.statusTracker(), "boosting-stages"
+    spark.sparkContext.setJobGroup(group, "")
+    boosting.fit_boosted_trees(rows, folds=2, trees=5)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {job: len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)}
+    # One stage deals out the rows, which later jobs skip, and one sums them up.
+    assert all(stages[job] <= 2 for job in sorted(stages)[-15:])
+
+
+def test_a_fold_without_other_rows_gets_no_splits(rows):
+    own = rows.filter("month = 'Jul' and fold = 0")
+    models = boosting.fit_boosted_trees(own, folds=2, trees=2)
+    assert not any(tree.value.any() for tree in models["Jul", 0].trees) and models["Jul", 1].trees[0].value.any()
